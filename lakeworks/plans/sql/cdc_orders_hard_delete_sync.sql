@@ -11,6 +11,6 @@ c AS (
          coalesce(j->>'$.__deleted' = 'true', false) AS is_delete
   FROM p WHERE j->>'$.order_id' IS NOT NULL
 )
-SELECT order_id, customer_id, status, amount_cents, placed_at, updated_at FROM c
-WHERE NOT is_delete
-QUALIFY max("offset") OVER (PARTITION BY order_id) = "offset"
+SELECT order_id, customer_id, status, amount_cents, placed_at, updated_at
+FROM (SELECT *, max("offset") OVER (PARTITION BY order_id) AS last_offset FROM c)
+WHERE "offset" = last_offset AND NOT is_delete
