@@ -109,8 +109,12 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 # ------------------------------------------------------------- pagerank
 
 
+LINKS_PER_PARTITION = 1_000_000
+
+
 def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
-             max_iter: int | None = None) -> DataFrame:
+             max_iter: int | None = None, partitions: int | None = None,
+             fold_every: int = 5) -> DataFrame:
     """``vertex_id, pagerank`` by the run-to-tolerance delta recurrence.
 
     Rank and delta start at ``reset``.  Each round, every vertex whose delta
@@ -118,44 +122,59 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     (parallel edges and self-loops count; weights are ignored); a vertex's
     new delta is ``(1 - reset)`` times what it received and is added to its
     rank.  When nothing is sent, ranks are scaled to sum to the vertex count.
-    Parallel edges are folded into one weighted edge first.
+
+    A round moves only the vertices still sending: the links (parallel edges
+    folded into one weighted link) are hash-partitioned by source once, about
+    a million links per partition, and cached; the senders are partitioned
+    the same way, so the join needs no shuffle of the links and a round costs
+    one aggregation of the messages.  A vertex's rank is ``reset`` plus the
+    sum of its deltas, folded into a checkpointed running sum every
+    ``fold_every`` rounds.
     """
     damping = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-                  .join(out_deg, "src")
-                  .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
-    state = (vertices_of(edges)
-             .join(out_deg.select(F.col("src").alias("vertex_id"), F.lit(True).alias("has_out")),
-                   "vertex_id", "left")
-             .select("vertex_id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"),
-                     F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    state = _checkpoint(state, 0)
+    base = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
+                 .join(out_deg, "src")
+                 .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    n_links = base.count()
+    n_parts = partitions or max(1, -(-n_links // LINKS_PER_PARTITION))
+    links = base.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    verts = vertices_of(edges)
+    deltas = verts.select(F.col("vertex_id").alias("src"), F.lit(reset).alias("delta"))
+    acc = verts.select(F.col("vertex_id").alias("src"), F.lit(reset).alias("delta"))
+    pending = []
     round_no = 0
+
+    def fold(acc_df, parts):
+        total = acc_df
+        for part in parts:
+            total = total.unionByName(part)
+        return _checkpoint(total.groupBy("src").agg(F.sum("delta").alias("delta")), 0)
+
     while max_iter is None or round_no < max_iter:
-        senders = state.where((F.col("delta") > tolerance) & F.col("has_out"))
-        received = (senders.join(links, senders.vertex_id == links.src)
-                           .groupBy(F.col("dst").alias("vertex_id"))
-                           .agg(F.sum(F.col("delta") * F.col("w")).alias("got")))
+        senders = deltas.where(F.col("delta") > tolerance).repartition(n_parts, "src")
+        received = (senders.join(links, "src")
+                           .groupBy(F.col("dst").alias("src"))
+                           .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
         round_no += 1
-        nxt = (state.join(received, "vertex_id", "left")
-                    .select("vertex_id",
-                            (F.col("rank") + F.coalesce(F.col("got") * damping, F.lit(0.0))).alias("rank"),
-                            F.coalesce(F.col("got") * damping, F.lit(0.0)).alias("delta"),
-                            "has_out"))
-        nxt = _checkpoint(nxt, round_no)
-        active = nxt.where((F.col("delta") > tolerance) & F.col("has_out")).count()
-        state.unpersist()
-        state = nxt
-        if active == 0:
+        received = _checkpoint(received, round_no, fold_every)
+        if received.count() == 0:
             break
+        pending.append(received)
+        deltas = received
+        if len(pending) >= fold_every:
+            acc = fold(acc, pending)
+            pending = []
+    ranks = fold(acc, pending)
     links.unpersist()
-    total = state.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
-    if not total["n"]:
-        return state.select("vertex_id", F.col("rank").alias("pagerank"))
-    scale = float(total["n"]) / float(total["s"])
-    return state.select("vertex_id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+    base.unpersist()
+    stats = ranks.agg(F.sum("delta").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    out = ranks.select(F.col("src").alias("vertex_id"), F.col("delta").alias("rank"))
+    if not stats["n"]:
+        return out.select("vertex_id", F.col("rank").alias("pagerank"))
+    scale = float(stats["n"]) / float(stats["s"])
+    return out.select("vertex_id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
 # ------------------------------------------------------------ triangles
