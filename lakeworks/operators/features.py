@@ -145,3 +145,33 @@ def lookup_features(entities: DataFrame, serving: DataFrame, key: str, features:
     fresh = F.col(time_column) >= ts_lit(end - ttl)
     values = serving.select(key, *[F.when(fresh, F.col(f)).alias(f) for f in features])
     return entities.join(values, key, "left")
+
+
+def materialize_features(view: DataFrame, target: str, start, end, key: str = "customer_id",
+                         time_column: str = "event_timestamp", tiebreak: list[str] = ("order_id",),
+                         step: _dt.timedelta = _dt.timedelta(days=1)) -> int:
+    """Fold the newest view row of each time range into the serving table at ``target``.
+
+    Ranges are ``[start + i * step, start + (i + 1) * step)`` up to ``end``.
+    Each range's newest row per key is computed in one aggregation and
+    stored as that range's version; reading the table (``read_serving``)
+    keeps the row of the latest range per key, which is what consecutive
+    upserts leave behind.  Re-running a range replaces only its version.
+    """
+    from lakeworks.sources import versions
+    lo, hi = to_instant(start), to_instant(end)
+    step_us = int(step.total_seconds() * 1_000_000)
+    rows = view.where(F.col(key).isNotNull() & (F.col(time_column) >= F.lit(lo))
+                      & (F.col(time_column) < F.lit(hi)))
+    rng = (F.floor((F.unix_micros(time_column) - F.lit(int(lo.timestamp() * 1_000_000)))
+                   / F.lit(step_us)) + 1).cast("int")
+    keep = [c for c in view.columns if c != key]
+    newest = versions.latest_per_key(rows.withColumn("version", rng), ["version", key],
+                                     [time_column, *tiebreak], keep)
+    return versions.write_versions(newest.select(key, *keep, "version"), target)
+
+
+def read_serving(spark, target: str, schema, key: str = "customer_id") -> DataFrame:
+    """The serving table: per key, the row of the latest range written."""
+    from lakeworks.sources import versions
+    return versions.read_as_of(spark, target, schema, [key])

@@ -263,3 +263,17 @@ def component_sizes(edges: DataFrame, components: DataFrame) -> DataFrame:
                           .groupBy("component_id").agg(F.sum("n").alias("edges")))
     return (verts.join(edge_counts, "component_id", "left")
                  .select("component_id", "vertices", F.coalesce("edges", F.lit(0)).alias("edges")))
+
+
+def graph_summary(parsed: DataFrame) -> DataFrame:
+    """One row: distinct endpoint ids, parsed edges, weakly connected
+    components and lines that failed to parse, from ``parse_edge_lines`` output."""
+    edges = parsed.where("ok").drop("ok")
+    comps = connected_components(edges)
+    lines = parsed.agg(F.count_if("ok").alias("edges"), F.count_if(~F.col("ok")).alias("skipped_lines"))
+    verts = comps.agg(F.count(F.lit(1)).alias("vertices"),
+                      F.count_distinct("component_id").alias("components"))
+    return (verts.unionByName(lines, allowMissingColumns=True)
+                 .agg(F.max("vertices").alias("vertices"), F.max("edges").alias("edges"),
+                      F.max("components").alias("components"),
+                      F.max("skipped_lines").alias("skipped_lines")))

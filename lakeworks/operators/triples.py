@@ -344,3 +344,27 @@ def check_ontology(facts: DataFrame, ontology: str = DEFAULT_ONTOLOGY) -> DataFr
     for part in issues[1:]:
         out = out.unionByName(part.select(*FACT, "issue"))
     return out.distinct()
+
+
+def unify_same_as(facts: DataFrame) -> DataFrame:
+    """Rewrite facts so that IRIs joined by ``owl:sameAs`` links (symmetric and
+    transitive) become the smallest IRI of their group.
+
+    The groups are the connected components of the link graph; the link
+    facts themselves are dropped, and subjects and IRI objects of the other
+    facts are replaced through two joins with the group table.
+    """
+    from lakeworks.operators.graph import connected_components
+    is_link = (F.col("predicate") == OWL_SAME_AS) & F.col("object_is_iri")
+    links = facts.where(is_link).select(F.col("subject").alias("src"), F.col("object").alias("dst"))
+    canon = connected_components(links)
+    others = facts.where(~is_link)
+    subj = canon.select(F.col("vertex_id").alias("subject"), F.col("component_id").alias("_s"))
+    obj = canon.select(F.col("vertex_id").alias("object"), F.col("component_id").alias("_o"))
+    rewritten = (others.join(subj, "subject", "left")
+                       .join(obj, "object", "left")
+                       .select(F.coalesce("_s", "subject").alias("subject"), "predicate",
+                               F.when(F.col("object_is_iri"), F.coalesce("_o", "object"))
+                                .otherwise(F.col("object")).alias("object"),
+                               "object_is_iri"))
+    return rewritten.distinct()

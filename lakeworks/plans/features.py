@@ -8,11 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.columns import cents_to_usd, to_instant, utc_date
+from lakeworks.functions.columns import cents_to_usd, utc_date
 from lakeworks.operators import features as feats
 from lakeworks.plans.common import DEFAULT_NOW, current_orders_of, table
 from lakeworks.session import job_folder
-from lakeworks.sources import files, versions
+from lakeworks.sources import files
 from lakeworks.sources.schema import DOUBLE, STRING, TIMESTAMP, schema
 
 log = logging.getLogger(__name__)
@@ -98,16 +98,9 @@ def materialize_features(spark: SparkSession, tables_dir: str, start="2026-01-01
     leave behind.
     """
     work = target or job_folder(spark, "serving_customer_features")
-    lo, hi = to_instant(start), to_instant(end)
-    rows = (order_view(spark, tables_dir).where(F.col("customer_id").isNotNull())
-            .where((F.col("event_timestamp") >= F.lit(lo)) & (F.col("event_timestamp") < F.lit(hi))))
-    rng = (F.floor((F.unix_micros("event_timestamp") - F.lit(int(lo.timestamp() * 1e6)))
-                   / F.lit(86_400_000_000)) + 1).cast("int")
-    newest = versions.latest_per_key(rows.withColumn("version", rng), ["version", "customer_id"],
-                                     ["event_timestamp", "order_id"],
-                                     ["event_timestamp", "order_id", "amount_usd"])
-    versions.write_versions(newest.select(*SERVING.fieldNames(), "version"), work)
-    return versions.read_as_of(spark, work, SERVING, ["customer_id"])
+    view = order_view(spark, tables_dir).select(*SERVING.fieldNames())
+    feats.materialize_features(view, work, start, end)
+    return feats.read_serving(spark, work, SERVING)
 
 
 def lookup_features(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ttl_days: int = 7) -> DataFrame:

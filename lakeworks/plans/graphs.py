@@ -46,18 +46,7 @@ def graph_analytics_job(spark: SparkSession, tables_dir: str, target: str | None
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices, edges, weakly connected components and skipped lines."""
-    parsed = parsed_edges(spark, tables_dir).persist()
-    edges = parsed.where("ok").drop("ok")
-    comps = graph.connected_components(edges)
-    counts = parsed.agg(F.count_if("ok").alias("edges"),
-                        F.count_if(~F.col("ok")).alias("skipped_lines"))
-    comp_counts = comps.agg(F.count(F.lit(1)).alias("vertices"),
-                            F.count_distinct("component_id").alias("components"))
-    row_a, row_b = counts.first(), comp_counts.first()
-    parsed.unpersist()
-    return spark.createDataFrame(
-        [(row_b["vertices"], row_a["edges"], row_b["components"], row_a["skipped_lines"])],
-        "vertices bigint, edges bigint, components bigint, skipped_lines bigint")
+    return graph.graph_summary(parsed_edges(spark, tables_dir))
 
 
 def component_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

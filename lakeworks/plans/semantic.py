@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from lakeworks.functions.iri import normalize_text
 from lakeworks.operators import cdc, entities, triples
 from lakeworks.operators.entities import DEFAULT_BASE_IRI, DEFAULT_RULES, OWL_SAME_AS, RDF_TYPE
-from lakeworks.operators.graph import connected_components
+from lakeworks.operators.federation import bridge_join
 from lakeworks.operators.triples import DEFAULT_ONTOLOGY, FACT, Lit
 from lakeworks.plans.common import DEFAULT_NOW, SHOP_BASE_IRI, SHOP_ONTOLOGY, current_orders_of, table
 from lakeworks.session import job_folder
 from lakeworks.sources import files
 from lakeworks.sources.tables import stream_table
 from lakeworks.streaming import jobs
-from lakeworks.streaming.runtime import dedupe_stream_offsets
+from lakeworks.streaming.enrich import stream_enrich_changes
 
 ENRICHED_COLUMNS = ["offset", "_source_topic", "_kafka_key", "_entity_type", "iri", "after",
                     "_iri_minted_at"]
@@ -46,9 +46,8 @@ def semantic_change_enrichment(spark: SparkSession, tables_dir: str, base_iri: s
     unknown topics are dropped."""
     work = target or job_folder(spark, "semantic_change_enrichment")
     raw = stream_table(spark, tables_dir, "source_records", max_files_per_trigger)
-    enriched = entities.enrich_entities(dedupe_stream_offsets(raw), DEFAULT_RULES, base_iri)
-    jobs.stream_append(enriched.select(*ENRICHED_COLUMNS), f"{work}/table", f"{work}/_checkpoint",
-                       trigger)
+    jobs.stream_append(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/table",
+                       f"{work}/_checkpoint", trigger)
     return spark.read.parquet(f"{work}/table")
 
 
@@ -224,20 +223,7 @@ def triple_table_compaction(spark: SparkSession, tables_dir: str, target: str |
 
 def same_as_unification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace IRIs linked by sameAs, transitively, by the group's smallest IRI."""
-    facts = kg_facts(spark, tables_dir)
-    is_link = (F.col("predicate") == OWL_SAME_AS) & F.col("object_is_iri")
-    links = facts.where(is_link).select(F.col("subject").alias("src"), F.col("object").alias("dst"))
-    canon = connected_components(links)
-    others = facts.where(~is_link)
-    subj = canon.select(F.col("vertex_id").alias("subject"), F.col("component_id").alias("s2"))
-    obj = canon.select(F.col("vertex_id").alias("object"), F.col("component_id").alias("o2"))
-    rewritten = (others.join(subj, "subject", "left")
-                       .join(obj, "object", "left")
-                       .select(F.coalesce("s2", "subject").alias("subject"), "predicate",
-                               F.when(F.col("object_is_iri"), F.coalesce("o2", "object"))
-                                .otherwise(F.col("object")).alias("object"),
-                               "object_is_iri"))
-    return rewritten.distinct()
+    return triples.unify_same_as(kg_facts(spark, tables_dir))
 
 
 # ---------------------------------------------------- graph answers + tables
@@ -274,23 +260,6 @@ def customer_360_profile(spark: SparkSession, tables_dir: str, base_iri: str = S
                        F.coalesce("unpaid_invoices", F.lit(0)).cast("long").alias("unpaid_invoices")))
 
 
-def bridge_join(rows: DataFrame, bindings: DataFrame, binding_key: str, to_iri,
-                order_by: str | None = None) -> DataFrame:
-    """Join table rows to graph bindings through an IRI computed from each row.
-
-    One binding per key is kept (the first by ``order_by``), so rows never
-    fan out; rows without a binding are dropped; binding columns replace
-    row columns of the same name, and the key column holds the IRI.
-    """
-    order = order_by or binding_key
-    keep = [c for c in bindings.columns if c != binding_key]
-    first = (bindings.groupBy(binding_key)
-                     .agg(F.min_by(F.struct(*keep), F.col(order)).alias("_b"))
-                     .select(binding_key, *[F.col(f"_b.{c}").alias(c) for c in keep]))
-    row_cols = [c for c in rows.columns if c not in keep and c != binding_key]
-    return rows.select(*row_cols, to_iri.alias(binding_key)).join(first, binding_key)
-
-
 def federated_semantic_answers(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
                                ontology: str = SHOP_ONTOLOGY) -> DataFrame:
     """Active customers from the graph joined to operational customer rows
