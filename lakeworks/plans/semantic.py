@@ -275,3 +275,121 @@ def federated_semantic_answers(spark: SparkSession, tables_dir: str, base_iri: s
     iri = entities.customer_iri(F.col("email"), F.col("domain"), base_iri)
     out = bridge_join(crm, bindings, "customer", iri, order_by="name")
     return out.select("customer_id", "email", "domain", "name", "status", "nation_key", "customer")
+
+
+# ------------------------------------------------------ reconciliation + flow
+
+
+def _latest_text(rows: DataFrame, key: str, field: str) -> DataFrame:
+    """Per key, the field's text from the newest record (by offset) that has it."""
+    value = F.element_at("after", F.lit(field))
+    return (rows.where(value.isNotNull())
+                .groupBy(key).agg(F.max_by(value, F.col("offset")).alias(field)))
+
+
+def relational_unpaid_invoices(rows: DataFrame) -> DataFrame:
+    """``customer, invoice`` from enriched source records: invoices whose
+    newest record says unpaid, linked by normalized e-mail to the customer's
+    IRI, where that customer's newest status is active.
+
+    An e-mail's IRI is taken from records that carry a domain when there are
+    any (their key is e-mail and domain, as in the triple table), else the
+    smallest IRI of the e-mail.
+    """
+    customers = rows.where(F.col("_entity_type") == "customer")
+    invoices = rows.where(F.col("_entity_type") == "invoice")
+    active = (_latest_text(customers, "iri", "status")
+              .where(normalize_text(F.col("status")) == "active").select(F.col("iri").alias("customer")))
+    has_domain = F.map_contains_key("after", F.lit("domain"))
+    by_email = (customers.select(normalize_text(F.element_at("after", F.lit("email"))).alias("email"),
+                                 "iri", has_domain.alias("with_domain"))
+                         .where(F.col("email").isNotNull())
+                         .groupBy("email")
+                         .agg(F.min_by("iri", F.struct(~F.col("with_domain"), F.col("iri"))).alias(
+                             "customer")))
+    paid = _latest_text(invoices, "iri", "paid")
+    email = _latest_text(invoices, "iri", "customer_email")
+    unpaid = (paid.where(normalize_text(F.col("paid")) == "false")
+                  .join(email, "iri")
+                  .select(F.col("iri").alias("invoice"),
+                          normalize_text(F.col("customer_email")).alias("email")))
+    return unpaid.join(by_email, "email").join(active, "customer", "left_semi").select("customer", "invoice")
+
+
+def unpaid_invoice_reconciliation(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
+                                  ontology: str = SHOP_ONTOLOGY) -> DataFrame:
+    """Do unpaid invoices of active customers agree between the source
+    records and the triple table?
+
+    Customer IRIs are minted the same way on both sides, invoice IRIs are
+    not, so the comparison is per customer: one row per customer IRI with
+    unpaid invoices on either side, the count on each side and whether
+    they agree.
+    """
+    rows = enriched_records(spark, tables_dir, base_iri)
+    relational = (relational_unpaid_invoices(rows).groupBy("customer")
+                  .agg(F.count_distinct("invoice").alias("relational_unpaid")))
+    graph_side = (triples.unpaid_invoices(kg_facts(spark, tables_dir), ontology).groupBy("customer")
+                  .agg(F.count_distinct("invoice").alias("graph_unpaid")))
+    both = relational.join(graph_side, "customer", "full_outer")
+    rel = F.coalesce("relational_unpaid", F.lit(0)).cast("long")
+    gra = F.coalesce("graph_unpaid", F.lit(0)).cast("long")
+    return both.select("customer", rel.alias("relational_unpaid"), gra.alias("graph_unpaid"),
+                       (rel == gra).alias("agrees"))
+
+
+def semantic_medallion_flow(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI,
+                            ontology: str = DEFAULT_ONTOLOGY, target: str | None = None,
+                            trigger: dict | None = None, now=None) -> DataFrame:
+    """End-to-end semantic flow over the source topics and the customer table.
+
+    1. Stream all source topics, mint IRIs and land the enriched records
+       exactly once (bronze to silver).
+    2. Resolve customer records to existing operational customers, so a
+       record whose key text differs only by case or padding takes the
+       existing customer's IRI.
+    3. Convert the records to triples under the resolved IRIs, link
+       invoices to customers, and append them to a triple table
+       partitioned by predicate (gold).
+    4. Ask the graph for customers whose status is active, with their
+       names, and join the answers back to the operational customer rows
+       through the IRIs minted from their keys.
+    """
+    work = target or job_folder(spark, "semantic_medallion")
+    raw = stream_table(spark, tables_dir, "source_records")
+    jobs.stream_append(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/silver",
+                       f"{work}/_checkpoint", trigger)
+    silver = spark.read.parquet(f"{work}/silver")
+    crm = crm_with_iri(spark, tables_dir, base_iri)
+    typed = silver.withColumn("_after", F.from_json(F.to_json("after"), "map<string, variant>"))
+    cust = typed.where(F.col("_entity_type") == "customer")
+    resolved = entities.resolve_entities(
+        cust.select("offset", "iri", "_entity_type", "_after"), crm,
+        entities.match_key(F.col("_entity_type"), F.col("_after"), DEFAULT_RULES, with_type=False),
+        entities.column_match_key([F.col("email"), F.col("domain")]))
+    canon = resolved.select("offset", F.coalesce("resolved_iri", "iri").alias("canonical"))
+    records = (silver.join(canon, "offset", "left")
+                     .withColumn("iri", F.coalesce("canonical", "iri")).drop("canonical"))
+    source = topic_system(F.col("_source_topic"))
+    facts = triples.record_triples(records, ontology, source=source)
+    email = normalize_text(F.element_at("after", F.lit("email")))
+    by_email = (records.where(F.col("_entity_type") == "customer").select(email.alias("email"), "iri")
+                       .where(F.col("email").isNotNull()).groupBy("email")
+                       .agg(F.min("iri").alias("customer_iri")))
+    invoices = records.where(F.col("_entity_type") == "invoice").select(
+        normalize_text(F.element_at("after", F.lit("customer_email"))).alias("email"),
+        F.col("iri").alias("invoice_iri"), source.alias("source"))
+    links = triples.link_triples(invoices.join(by_email, "email"), "customer_iri",
+                                 ontology + "hasInvoice", "invoice_iri").withColumn(
+        "source", F.lit("link"))
+    triples.build_triple_table([facts, links], f"{work}/gold", now or _dt.datetime.now(_dt.timezone.utc))
+    gold = triples.distinct_facts(spark.read.parquet(f"{work}/gold"))
+    answers = (triples.match_triples(gold, [
+        ("?customer", RDF_TYPE, ontology + "Customer"),
+        ("?customer", ontology + "status", "?status"),
+        ("?customer", ontology + "name", "?name"),
+    ]).where(normalize_text(F.col("status")) == "active").select("customer", "name"))
+    table_rows = table(spark, tables_dir, "crm_customers")
+    iri = entities.customer_iri(F.col("email"), F.col("domain"), base_iri)
+    return bridge_join(table_rows, answers, "customer", iri, order_by="name").select(
+        "customer_id", "email", "name", "status", "customer")

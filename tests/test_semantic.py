@@ -214,3 +214,27 @@ def test_same_as_by_hand(spark, small_dir):
         expected.add((s2, p, o2, iri))
     got = {tuple(r) for r in semantic.same_as_unification(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_reconciliation_counts(spark, small_dir):
+    rec = semantic.unpaid_invoice_reconciliation(spark, small_dir).collect()
+    graph_total = duck(small_dir).execute(
+        f"SELECT count(*) FROM ({reference_sql('unpaid_invoices')})").fetchone()[0]
+    assert sum(r["graph_unpaid"] for r in rec) == graph_total
+    assert all(r["agrees"] == (r["relational_unpaid"] == r["graph_unpaid"]) for r in rec)
+    assert len({r["customer"] for r in rec}) == len(rec)
+
+
+def test_medallion_flow_answers_are_active_crm_customers(spark, small_dir):
+    out = semantic.semantic_medallion_flow(spark, small_dir).collect()
+    assert out
+    crm = {r[0]: r for r in duck(small_dir).execute(
+        "SELECT customer_id, email, domain FROM crm_customers").fetchall()}
+    active_iris = {r["iri"] for r in enrich_by_hand(small_dir)
+                   if r["type"] == "customer" and str(r["after"].get("status", "")).lower() == "active"}
+    for row in out:
+        _, email, domain = crm[row["customer_id"]]
+        text = "|".join("none" if v is None else v.lower().strip() for v in (email, domain))
+        iri = "https://company.com/customer#" + hashlib.sha256(text.encode()).hexdigest()[:16]
+        assert row["customer"] == iri
+        assert iri in active_iris
