@@ -113,8 +113,7 @@ LINKS_PER_PARTITION = 1_000_000
 
 
 def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
-             max_iter: int | None = None, partitions: int | None = None,
-             fold_every: int = 5) -> DataFrame:
+             max_iter: int | None = None, partitions: int | None = None) -> DataFrame:
     """``vertex_id, pagerank`` by the run-to-tolerance delta recurrence.
 
     Rank and delta start at ``reset``.  Each round, every vertex whose delta
@@ -125,11 +124,12 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
 
     A round moves only the vertices still sending: the links (parallel edges
     folded into one weighted link) are hash-partitioned by source once, about
-    a million links per partition, and cached; the senders are partitioned
-    the same way, so the join needs no shuffle of the links and a round costs
-    one aggregation of the messages.  A vertex's rank is ``reset`` plus the
-    sum of its deltas, folded into a checkpointed running sum every
-    ``fold_every`` rounds.
+    a million links per partition, and cached; a round joins the senders to
+    them and aggregates the messages per receiver.  Each round's received
+    deltas are checkpointed, which cuts the plan's lineage (a round's plan
+    stays one join and one aggregation deep) and keeps the round if an
+    executor is lost.  A vertex's rank is ``reset`` plus the sum of its
+    deltas over all rounds, added up once at the end.
     """
     damping = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -140,41 +140,34 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     n_links = base.count()
     n_parts = partitions or max(1, -(-n_links // LINKS_PER_PARTITION))
     links = base.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    verts = vertices_of(edges)
-    deltas = verts.select(F.col("vertex_id").alias("src"), F.lit(reset).alias("delta"))
-    acc = verts.select(F.col("vertex_id").alias("src"), F.lit(reset).alias("delta"))
-    pending = []
+    work_root(edges.sparkSession)
+    initial = vertices_of(edges).select(F.col("vertex_id").alias("src"),
+                                        F.lit(reset).alias("delta"))
+    rounds = [initial]
+    deltas = initial
     round_no = 0
-
-    def fold(acc_df, parts):
-        total = acc_df
-        for part in parts:
-            total = total.unionByName(part)
-        return _checkpoint(total.groupBy("src").agg(F.sum("delta").alias("delta")), 0)
-
     while max_iter is None or round_no < max_iter:
-        senders = deltas.where(F.col("delta") > tolerance).repartition(n_parts, "src")
+        senders = deltas.where(F.col("delta") > tolerance)
         received = (senders.join(links, "src")
                            .groupBy(F.col("dst").alias("src"))
                            .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
+        received = received.checkpoint(eager=True)
         round_no += 1
-        received = _checkpoint(received, round_no, fold_every)
-        if received.count() == 0:
-            break
-        pending.append(received)
+        rounds.append(received)
         deltas = received
-        if len(pending) >= fold_every:
-            acc = fold(acc, pending)
-            pending = []
-    ranks = fold(acc, pending)
+        if received.where(F.col("delta") > tolerance).isEmpty():
+            break
+    total = rounds[0]
+    for part in rounds[1:]:
+        total = total.unionByName(part)
+    ranks = total.groupBy("src").agg(F.sum("delta").alias("rank"))
+    ranks = ranks.checkpoint(eager=True)
     links.unpersist()
     base.unpersist()
-    stats = ranks.agg(F.sum("delta").alias("s"), F.count(F.lit(1)).alias("n")).first()
-    out = ranks.select(F.col("src").alias("vertex_id"), F.col("delta").alias("rank"))
-    if not stats["n"]:
-        return out.select("vertex_id", F.col("rank").alias("pagerank"))
-    scale = float(stats["n"]) / float(stats["s"])
-    return out.select("vertex_id", (F.col("rank") * F.lit(scale)).alias("pagerank"))
+    stats = ranks.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
+    scale = float(stats["n"]) / float(stats["s"]) if stats["n"] else 1.0
+    return ranks.select(F.col("src").alias("vertex_id"),
+                        (F.col("rank") * F.lit(scale)).alias("pagerank"))
 
 
 # ------------------------------------------------------------ triangles
