@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression for the characters Python's str.strip() removes:
-# Unicode white space plus the four ASCII separators 0x1c-0x1f.
-_STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# The characters Python's str.strip() removes (those for which str.isspace()
+# is true): ASCII tab to carriage return, the separators 0x1c-0x1f, space,
+# NEL, no-break space, ogham space mark, U+2000-U+200A, line and paragraph
+# separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+STRIP_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # Text written for a null key field in IRIs, and in match keys.
 NULL_IRI_TEXT = "none"
@@ -22,7 +27,8 @@ NULL_MATCH_TEXT = "None"
 
 
 def strip_unicode(text: Column) -> Column:
-    return F.regexp_replace(text, _STRIP, "")
+    """Strip white space from both ends as Python's ``str.strip()`` does."""
+    return F.btrim(text, F.lit(STRIP_CHARS))
 
 
 def normalize_text(text: Column) -> Column:

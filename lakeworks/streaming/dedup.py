@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 import re
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 OUTPUT_SCHEMA = "offset long, _entity_type string, match_key string, iri string, timestamp timestamp"
-STATE_SCHEMA = "last_emitted timestamp"
+STATE_SCHEMA = "last_emitted_us long"
+OUTPUT_COLUMNS = ["offset", "_entity_type", "match_key", "iri", "timestamp"]
 
 
 def _interval_seconds(text: str) -> float:
@@ -26,41 +26,45 @@ def stream_dedup_entities(keyed: DataFrame, horizon: str = "1 hour",
     """Emit each key's first record, then again only after ``horizon`` of
     broker time has passed since its last emitted record.
 
-    State per key is the time of its last emitted record and is dropped by
-    an event-time timeout once the watermark passes that time plus the
-    horizon, so state is held only within the horizon.  Each micro-batch
-    contributes at most its earliest-offset record per key; rows arrive in
-    Arrow chunks and only the best row so far is kept, so a key with very
-    many records never sits whole in memory.
+    State per key is the time of its last emitted record (epoch
+    microseconds) and is dropped by an event-time timeout once the
+    watermark passes that time plus the horizon, so state is held only
+    within the horizon.  Each micro-batch contributes at most its
+    earliest-offset record per key; rows arrive in Arrow chunks and only
+    the best row so far is kept, so a key with very many records never
+    sits whole in memory.
     """
-    span = _dt.timedelta(seconds=_interval_seconds(horizon))
+    span_us = int(_interval_seconds(horizon) * 1_000_000)
+    columns = [key if c == "match_key" else time_column if c == "timestamp" else c
+               for c in OUTPUT_COLUMNS]
 
     def first_sightings(group_key, chunks, state):
         if state.hasTimedOut:
             state.remove()
             return
         best = None
+        best_offset = None
         for pdf in chunks:
-            if pdf.empty:
+            if len(pdf) == 0:
                 continue
-            row = pdf.loc[pdf["offset"].idxmin()]
-            if best is None or row["offset"] < best["offset"]:
-                best = row
-        last = state.get[0] if state.exists else None
-        if last is not None:
-            last = pd.Timestamp(last)
-            last = last.tz_localize("UTC") if last.tzinfo is None else last.tz_convert("UTC")
+            offsets = pdf["offset"].to_numpy()
+            i = int(offsets.argmin())
+            if best is None or offsets[i] < best_offset:
+                best_offset = offsets[i]
+                best = pdf.iloc[i:i + 1]
+        last = int(state.get[0]) if state.exists else None
         if best is not None:
-            ts = pd.Timestamp(best[time_column])
-            ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
-            if last is None or ts > last + span:
-                yield pd.DataFrame([best[["offset", "_entity_type", key, "iri", time_column]]])
-                state.update((ts.to_pydatetime(),))
+            ts = int(best["_ts_us"].iloc[0])
+            if last is None or ts > last + span_us:
+                out = best[columns]
+                yield out if columns == OUTPUT_COLUMNS else out.set_axis(OUTPUT_COLUMNS, axis=1)
+                state.update((ts,))
                 last = ts
         if last is not None:
-            state.setTimeoutTimestamp(int((last + span).timestamp() * 1000) + 1)
+            state.setTimeoutTimestamp((last + span_us) // 1000 + 1)
 
-    return (keyed.withWatermark(time_column, horizon)
-                 .groupBy(key)
-                 .applyInPandasWithState(first_sightings, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                         GroupStateTimeout.EventTimeTimeout))
+    with_micros = keyed.withColumn("_ts_us", F.unix_micros(F.col(time_column)))
+    return (with_micros.withWatermark(time_column, horizon)
+                       .groupBy(key)
+                       .applyInPandasWithState(first_sightings, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+                                               GroupStateTimeout.EventTimeTimeout))
