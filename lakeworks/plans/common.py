@@ -24,7 +24,7 @@ cur AS (
   QUALIFY row_number() OVER (
     PARTITION BY order_id
     ORDER BY updated_at DESC, amount_cents DESC NULLS LAST, status DESC NULLS LAST,
-             dt DESC, customer_id DESC NULLS LAST, placed_at DESC, note DESC NULLS LAST) = 1
+             dt DESC, customer_id DESC NULLS LAST, placed_at DESC, note DESC NULLS LAST, items DESC NULLS LAST) = 1
 )"""
 
 

@@ -10,7 +10,7 @@ WITH days AS (
   QUALIFY row_number() OVER (
     PARTITION BY d.version, e.order_id
     ORDER BY updated_at DESC, amount_cents DESC NULLS LAST, status DESC NULLS LAST,
-             customer_id DESC NULLS LAST, placed_at DESC, note DESC NULLS LAST) = 1
+             customer_id DESC NULLS LAST, placed_at DESC, note DESC NULLS LAST, items DESC NULLS LAST) = 1
 )
 SELECT order_id, customer_id, status, amount_cents, placed_at, updated_at, items, note, dt,
        amount_cents::DOUBLE / 100 AS amount_usd,
