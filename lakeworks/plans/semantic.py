@@ -5,12 +5,13 @@ operational tables."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.iri import normalize_text
-from lakeworks.operators import cdc, entities, triples
+from lakeworks.operators import cdc, entities, matching, triples
 from lakeworks.operators.entities import DEFAULT_BASE_IRI, DEFAULT_RULES, OWL_SAME_AS, RDF_TYPE
 from lakeworks.operators.federation import bridge_join
 from lakeworks.operators.triples import DEFAULT_ONTOLOGY, FACT, Lit
@@ -21,6 +22,8 @@ from lakeworks.sources.tables import stream_table
 from lakeworks.streaming import jobs
 from lakeworks.streaming.enrich import stream_enrich_changes
 
+log = logging.getLogger(__name__)
+
 ENRICHED_COLUMNS = ["offset", "_source_topic", "_kafka_key", "_entity_type", "iri", "after",
                     "_iri_minted_at"]
 
@@ -393,3 +396,49 @@ def semantic_medallion_flow(spark: SparkSession, tables_dir: str, base_iri: str
     iri = entities.customer_iri(F.col("email"), F.col("domain"), base_iri)
     return bridge_join(table_rows, answers, "customer", iri, order_by="name").select(
         "customer_id", "email", "name", "status", "customer")
+
+
+# ------------------------------------------------------ learned sameAs links
+
+
+def customer_observations(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
+                          ontology: str = SHOP_ONTOLOGY) -> DataFrame:
+    """Every customer record with its hashed IRI: ``rid, iri, system, email,
+    domain, name, status`` from the source topics, the operational customer
+    table and the customers of the triple table (raw texts)."""
+    cust = enriched_records(spark, tables_dir, base_iri).where(F.col("_entity_type") == "customer")
+    fields = [F.element_at("after", F.lit(name)).alias(name) for name in ("email", "domain", "name", "status")]
+    records = cust.select(F.concat_ws(":", "_source_topic", F.col("offset").cast("string")).alias("rid"),
+                          "iri", topic_system(F.col("_source_topic")).alias("system"), *fields)
+    crm = crm_with_iri(spark, tables_dir, base_iri).select(
+        F.concat(F.lit("crm:"), F.col("customer_id")).alias("rid"), "iri", F.lit("crm").alias("system"),
+        "email", "domain", "name", "status")
+    facts = kg_facts(spark, tables_dir)
+    is_customer = (F.col("predicate") == RDF_TYPE) & (F.col("object") == F.lit(ontology + "Customer"))
+    kg = (facts.groupBy("subject")
+               .agg(F.max(is_customer).alias("is_customer"),
+                    F.min(F.when(F.col("predicate") == ontology + "hasName", F.col("object"))).alias("name"),
+                    F.max(F.when(F.col("predicate") == ontology + "hasStatus", F.col("object"))).alias(
+                        "status"))
+               .where("is_customer")
+               .select(F.concat(F.lit("kg:"), F.col("subject")).alias("rid"), F.col("subject").alias("iri"),
+                       F.lit("kg").alias("system"), F.lit(None).cast("string").alias("email"),
+                       F.lit(None).cast("string").alias("domain"), "name", "status"))
+    return records.unionByName(crm).unionByName(kg)
+
+
+def learned_same_as_candidates(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
+                               ontology: str = SHOP_ONTOLOGY, threshold: float = 0.5) -> DataFrame:
+    """Customer IRI pairs that share an e-mail or a name but not an IRI,
+    scored by a matcher trained on the records themselves.
+
+    The matcher is a logistic regression on name and status similarity,
+    trained on record pairs that the hashed key joins (matches) and on
+    random pairs of other customers (non-matches); its held-out precision
+    and recall are logged.  Links already in the triple table are left out.
+    """
+    obs = customer_observations(spark, tables_dir, base_iri, ontology).persist()
+    model, report = matching.train_matcher(matching.labelled_record_pairs(obs))
+    log.info("same-as matcher: %s", report)
+    known = kg_facts(spark, tables_dir).where(F.col("predicate") == OWL_SAME_AS)
+    return matching.propose_same_as(matching.customer_profiles(obs), model, known, threshold)
