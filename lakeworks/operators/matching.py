@@ -18,17 +18,17 @@ between such IRIs:
   e-mails and IRIs, are non-matches.
 * ``train_matcher`` fits a logistic regression on name and status
   similarity with MLlib and reports precision and recall on a held-out
-  fifth of the pairs; ``score_pairs`` applies it on the JVM side.
+  fifth of the pairs; the fitted ``Matcher`` scores pairs with a column
+  expression.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -160,58 +160,70 @@ class MatcherReport:
     accuracy: float
 
 
+@dataclass(frozen=True)
+class Matcher:
+    """A fitted logistic regression: one weight per feature and an intercept."""
+    weights: tuple[float, ...]
+    intercept: float
+    threshold: float = 0.5
+
+    def score(self) -> Column:
+        """Probability that a pair is one entity, as a column expression."""
+        margin = F.lit(self.intercept)
+        for name, weight in zip(FEATURES, self.weights):
+            margin = margin + F.col(name) * F.lit(weight)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def held_out(pairs: DataFrame, fifths: int = 1) -> Column:
     """True for the pairs of the held-out split (``fifths`` of five)."""
     return F.pmod(F.xxhash64("iri_a", "iri_b"), F.lit(5)) < F.lit(fifths)
 
 
-def train_matcher(labelled: DataFrame, threshold: float = 0.5) -> tuple[PipelineModel, MatcherReport]:
+def train_matcher(labelled: DataFrame, threshold: float = 0.5) -> tuple[Matcher, MatcherReport]:
     """Fit a logistic regression on the feature columns of four fifths of
-    the labelled pairs and measure it on the remaining fifth."""
+    the labelled pairs with MLlib and measure it on the remaining fifth.
+
+    Only the fitted weights reach the driver; scoring is a column
+    expression, so it runs inside generated code with no vector columns.
+    """
     labelled = labelled.persist()
     test_mask = held_out(labelled)
     train, test = labelled.where(~test_mask), labelled.where(test_mask)
-    pipeline = Pipeline(stages=[
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", threshold=threshold,
-                           regParam=0.01, maxIter=25)])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    hit = (F.col("prediction") == 1.0) & (F.col("label") == 1.0)
-    stats = scored.agg(
+                           regParam=0.01, maxIter=25)]).fit(train)
+    lr = fitted.stages[-1]
+    matcher = Matcher(tuple(float(w) for w in lr.coefficients.toArray()), float(lr.intercept), threshold)
+    predicted = matcher.score() >= F.lit(threshold)
+    positive = F.col("label") == 1.0
+    stats = test.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(hit.cast("long")).alias("tp"),
-        F.sum((F.col("prediction") == 1.0).cast("long")).alias("pp"),
-        F.sum((F.col("label") == 1.0).cast("long")).alias("p"),
-        F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("ok")).first()
+        F.count_if(predicted & positive).alias("tp"),
+        F.count_if(predicted).alias("pp"),
+        F.count_if(positive).alias("p"),
+        F.count_if(predicted == positive).alias("ok")).first()
     n_train = train.count()
     labelled.unpersist()
-    tp, pp, p, n = stats["tp"] or 0, stats["pp"] or 0, stats["p"] or 0, stats["n"] or 0
+    tp, pp, p, n = stats["tp"], stats["pp"], stats["p"], stats["n"]
     report = MatcherReport(train_pairs=n_train, test_pairs=n,
                            precision=tp / pp if pp else 0.0, recall=tp / p if p else 0.0,
-                           accuracy=(stats["ok"] or 0) / n if n else 0.0)
-    return model, report
-
-
-def score_pairs(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``score``, the matcher's probability that a pair is one entity."""
-    scored = model.transform(features)
-    return scored.withColumn("score", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction")
+                           accuracy=stats["ok"] / n if n else 0.0)
+    return matcher, report
 
 
-def propose_same_as(profiles: DataFrame, model: PipelineModel, known_links: DataFrame,
-                    threshold: float = 0.5) -> DataFrame:
+def propose_same_as(profiles: DataFrame, matcher: Matcher, known_links: DataFrame) -> DataFrame:
     """Candidate pairs of distinct IRIs that no known sameAs link (either
     direction) joins yet, with blocks, both sides' key texts, the matcher
-    score and ``proposed`` when the score reaches ``threshold``."""
+    score and ``proposed`` when the score reaches the matcher's threshold."""
     pairs = blocked_pairs(profiles)
     known = known_links.select(F.least("subject", "object").alias("iri_a"),
                                F.greatest("subject", "object").alias("iri_b")).distinct()
     pairs = pairs.join(known, ["iri_a", "iri_b"], "left_anti")
     left, right = _sides(profiles, ["email", "domain", "name", "status"])
-    scored = score_pairs(model, pair_features(pairs, left, right))
+    scored = pair_features(pairs, left, right).withColumn("score", matcher.score())
     return scored.select(
         F.col("iri_a").alias("subject"), F.col("iri_b").alias("object"), "blocks",
         "a_email", "b_email", "a_domain", "b_domain", "a_name", "b_name", "score",
-        (F.col("score") >= F.lit(threshold)).alias("proposed"))
+        (F.col("score") >= F.lit(matcher.threshold)).alias("proposed"))

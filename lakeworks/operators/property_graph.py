@@ -113,15 +113,23 @@ def reachable_within(rels: DataFrame, seed_label: str, seed_id: str, max_hops: i
 
 def co_purchase_edges(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """Edges in both directions between item codes bought together in at
-    least ``min_orders`` distinct orders.  Pairs are formed within each
-    order's distinct codes (a basket of a few items) and counted with a
-    partial aggregation."""
-    codes = orders.select("order_id", F.array_sort(F.array_distinct("items")).alias("codes")).where(
-        F.size("codes") > 1)
-    pairs = codes.select("order_id", F.posexplode("codes").alias("i", "a"), "codes").select(
+    least ``min_orders`` distinct orders.
+
+    A code found in fewer than ``min_orders`` orders cannot be linked, so
+    such codes are dropped first (one partial aggregation and a semi join);
+    pairs are then formed only within each order's remaining distinct codes
+    and counted with a partial aggregation.
+    """
+    codes = orders.select("order_id", F.explode(F.array_distinct("items")).alias("code")).where(
+        F.col("code").isNotNull())
+    frequent = (codes.groupBy("code").agg(F.count_distinct("order_id").alias("n"))
+                     .where(F.col("n") >= min_orders).select("code"))
+    baskets = (codes.join(frequent, "code", "left_semi")
+                    .groupBy("order_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
+                    .where(F.size("codes") > 1))
+    pairs = baskets.select("order_id", F.posexplode("codes").alias("i", "a"), "codes").select(
         "order_id", "a", F.explode(F.slice("codes", F.col("i") + 2, 1 << 20)).alias("b"))
-    linked = (pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-                   .groupBy("a", "b").agg(F.count_distinct("order_id").alias("n"))
+    linked = (pairs.groupBy("a", "b").agg(F.count_distinct("order_id").alias("n"))
                    .where(F.col("n") >= min_orders))
     return linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         linked.select(F.col("b").alias("src"), F.col("a").alias("dst")))

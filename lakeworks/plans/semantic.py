@@ -438,7 +438,7 @@ def learned_same_as_candidates(spark: SparkSession, tables_dir: str, base_iri: s
     and recall are logged.  Links already in the triple table are left out.
     """
     obs = customer_observations(spark, tables_dir, base_iri, ontology).persist()
-    model, report = matching.train_matcher(matching.labelled_record_pairs(obs))
+    matcher, report = matching.train_matcher(matching.labelled_record_pairs(obs), threshold)
     log.info("same-as matcher: %s", report)
     known = kg_facts(spark, tables_dir).where(F.col("predicate") == OWL_SAME_AS)
-    return matching.propose_same_as(matching.customer_profiles(obs), model, known, threshold)
+    return matching.propose_same_as(matching.customer_profiles(obs), matcher, known)

@@ -81,11 +81,11 @@ def test_blocks_are_stars_that_keep_every_group(spark):
 
 def test_matcher_separates_people_on_hand_built_rows(spark, small_dir):
     obs = semantic.customer_observations(spark, small_dir)
-    model, report = matching.train_matcher(matching.labelled_record_pairs(obs))
+    matcher, _ = matching.train_matcher(matching.labelled_record_pairs(obs))
     made_up = spark.createDataFrame(OBS, OBS_SCHEMA)
     known = spark.createDataFrame([("c7", "c9")], "subject string, object string")
     got = {(r["subject"], r["object"]): r for r in
-           matching.propose_same_as(matching.customer_profiles(made_up), model, known).collect()}
+           matching.propose_same_as(matching.customer_profiles(made_up), matcher, known).collect()}
     assert got[("c1", "c2")]["proposed"]
     assert got[("c1", "c4")]["proposed"]
     assert not got[("c1", "c3")]["proposed"]
@@ -119,3 +119,14 @@ def test_candidates_skip_known_links_and_shared_iris(spark, small_dir):
     for r in rows:
         assert r["proposed"] == (r["score"] >= 0.5)
         assert r["a_email"] == r["b_email"] or r["a_name"] == r["b_name"] or "name" in r["blocks"]
+
+
+def test_matcher_score_is_the_logistic_of_the_margin(spark):
+    import math
+    m = matching.Matcher(weights=(2.0, 1.5, -3.0, 0.5, -1.0), intercept=-1.25)
+    rows = [(1.0, 1.0, 0.0, 1.0, 0.0), (0.0, 0.0, 1.0, 0.0, 0.0), (0.5, 0.25, 0.0, 0.0, 1.0)]
+    df = spark.createDataFrame(rows, ", ".join(f"{f} double" for f in matching.FEATURES))
+    got = [r[0] for r in df.select(m.score()).collect()]
+    for row, score in zip(rows, got):
+        margin = m.intercept + sum(w * x for w, x in zip(m.weights, row))
+        assert abs(score - 1.0 / (1.0 + math.exp(-margin))) < 1e-12
