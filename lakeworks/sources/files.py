@@ -71,9 +71,20 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
+def rebalanced(df: DataFrame, partition_by: list[str] | tuple) -> DataFrame:
+    """Cluster rows by the partition columns of a partitioned write.
+
+    Adaptive execution gives each partition value output partitions of the
+    advisory size, splitting a large value and merging small ones, so a
+    value is written as a few files of reasonable size rather than as one
+    small file from every task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | tuple = ()) -> int:
     """Overwrite a Parquet dataset; returns the rows written."""
-    observed, obs = _observed(df)
+    observed, obs = _observed(rebalanced(df, partition_by))
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -98,7 +109,7 @@ def replace_table(df: DataFrame, target: str) -> int:
 
 def append_table(df: DataFrame, target: str, partition_by: list[str] | tuple = ()) -> int:
     """Append rows, creating the table on the first write."""
-    observed, obs = _observed(df)
+    observed, obs = _observed(rebalanced(df, partition_by))
     writer = observed.write.mode("append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -30,13 +30,9 @@ def write_versions(df: DataFrame, path: str) -> int:
 
     Only the versions present in ``df`` are replaced (dynamic partition
     overwrite), so re-running a backfill of some days is harmless.  Rows are
-    rebalanced by version before writing: adaptive execution gives each
-    version partitions of the advisory size, splitting a large version and
-    merging small ones, so a version is not spread as one small file per
-    task.
+    rebalanced by version before writing (``files.rebalanced``).
     """
     spark = df.sparkSession
-    df = df.hint("rebalance", VERSION)
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
