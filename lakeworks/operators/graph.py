@@ -9,7 +9,7 @@ sees per-round counts.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeworks.session import work_root
@@ -128,8 +128,9 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     them and aggregates the messages per receiver.  Each round's received
     deltas are checkpointed, which cuts the plan's lineage (a round's plan
     stays one join and one aggregation deep) and keeps the round if an
-    executor is lost.  A vertex's rank is ``reset`` plus the sum of its
-    deltas over all rounds, added up once at the end.
+    executor is lost; the number of vertices left sending is observed on
+    the same job.  A vertex's rank is ``reset`` plus the sum of its deltas
+    over all rounds, added up once at the end.
     """
     damping = 1.0 - reset
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -151,11 +152,13 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
         received = (senders.join(links, "src")
                            .groupBy(F.col("dst").alias("src"))
                            .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
+        watch = Observation(f"pagerank-round-{round_no}")
+        received = received.observe(watch, F.count_if(F.col("delta") > tolerance).alias("senders"))
         received = received.checkpoint(eager=True)
         round_no += 1
         rounds.append(received)
         deltas = received
-        if received.where(F.col("delta") > tolerance).isEmpty():
+        if not watch.get["senders"]:
             break
     total = rounds[0]
     for part in rounds[1:]:
