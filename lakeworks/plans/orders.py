@@ -140,6 +140,15 @@ def orders_warehouse_build(spark: SparkSession, tables_dir: str, target: str | N
     return mart.orderBy(F.col("order_date").desc_nulls_last(), F.col("status").asc_nulls_first())
 
 
+def orders_warehouse_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse build's seven declared data tests as rows
+    ``check_name, failing``: null ids, customers and amounts and repeated
+    order ids in the raw orders, and null dates, counts and revenue in the
+    daily mart, so a scheduler or a dashboard can act on each test."""
+    raw = table(spark, tables_dir, "order_extracts")
+    return warehouse_data_tests(raw, ops.daily_order_summary(ops.stage_orders(raw)))
+
+
 def orders_asset_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep valid raw orders and summarise count, revenue and average order
     value, with the rows kept and dropped, in one pass over the input."""

@@ -8,7 +8,8 @@ from tests.compare import check_against_sql, duck
 
 JOBS = ["orders_batch_load", "high_value_orders_flow", "orders_partition_load",
         "orders_batch_merge", "orders_count_as_of", "orders_version_diff",
-        "orders_warehouse_build", "orders_asset_flow", "recent_orders", "top_orders",
+        "orders_warehouse_build", "orders_warehouse_data_tests", "orders_asset_flow",
+        "recent_orders", "top_orders",
         "extract_partition_counts", "orders_quality_report"]
 
 
