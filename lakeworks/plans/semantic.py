@@ -442,3 +442,17 @@ def learned_same_as_candidates(spark: SparkSession, tables_dir: str, base_iri: s
     log.info("same-as matcher: %s", report)
     known = kg_facts(spark, tables_dir).where(F.col("predicate") == OWL_SAME_AS)
     return matching.propose_same_as(matching.customer_profiles(obs), matcher, known)
+
+
+def same_as_matcher_quality(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
+                            ontology: str = SHOP_ONTOLOGY, threshold: float = 0.5) -> DataFrame:
+    """One row: the sameAs matcher's training and held-out pair counts,
+    held-out precision, recall and accuracy, and the fitted weights, so the
+    matcher behind ``learned_same_as_candidates`` can be monitored run by run."""
+    obs = customer_observations(spark, tables_dir, base_iri, ontology)
+    matcher, report = matching.train_matcher(matching.labelled_record_pairs(obs), threshold)
+    row = (report.train_pairs, report.test_pairs, report.precision, report.recall, report.accuracy,
+           dict(zip(matching.FEATURES, matcher.weights)), matcher.intercept, threshold)
+    return spark.createDataFrame(
+        [row], "train_pairs long, test_pairs long, precision double, recall double, accuracy double, "
+               "weights map<string, double>, intercept double, threshold double")

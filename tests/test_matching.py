@@ -130,3 +130,14 @@ def test_matcher_score_is_the_logistic_of_the_margin(spark):
     for row, score in zip(rows, got):
         margin = m.intercept + sum(w * x for w, x in zip(m.weights, row))
         assert abs(score - 1.0 / (1.0 + math.exp(-margin))) < 1e-12
+
+
+def test_matcher_quality_row(spark, small_dir):
+    row = semantic.same_as_matcher_quality(spark, small_dir).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert r["test_pairs"] > 0 and r["train_pairs"] > r["test_pairs"]
+    assert r["precision"] >= 0.95 and r["recall"] >= 0.9
+    assert set(r["weights"]) == set(matching.FEATURES)
+    # matching names carry evidence for one entity
+    assert r["weights"]["name_jaccard"] > 0 and r["weights"]["name_edit"] > 0
