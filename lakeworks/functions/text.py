@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def capitalize_first(text: Column) -> Column:
     """Upper-case only the first letter; the rest is unchanged."""
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1 << 30))
+    return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, F.lit(2), F.length(text)))
 
 
 def camel_case(name: Column) -> Column:

@@ -6,9 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most dimension rows a one-sided condition may select before attaching them
-# to every fact row is refused.
-MAX_ATTACHED_ROWS = 10_000
+# Dimension rows attached in one projection.
+ATTACHED_ROWS = 1_000
 
 
 def federated_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -22,25 +21,28 @@ def federated_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
 
 
 def attach_dimension(df: DataFrame, dim: DataFrame, predicate: Column,
-                     columns: list[str] | None = None, max_rows: int = MAX_ATTACHED_ROWS) -> DataFrame:
+                     columns: list[str] | None = None) -> DataFrame:
     """Attach every dimension row selected by a condition on the dimension
     alone to every fact row; a fact row yields one row per selected
     dimension row, and none when nothing is selected.
 
-    The selected rows are counted first (at most ``max_rows`` are allowed)
-    and inlined into the projection as constants, so the facts are neither
-    shuffled nor joined.
+    The selected rows are inlined into the projection as constants, so the
+    facts are neither shuffled nor joined.  Many rows are attached in
+    several projections of ATTACHED_ROWS each.
     """
     cols = columns or dim.columns
-    picked = dim.where(predicate).select(*cols).limit(max_rows + 1).collect()
-    if len(picked) > max_rows:
-        raise ValueError(f"the dimension condition selects more than {max_rows} rows")
+    picked = dim.where(predicate).select(*cols).collect()
     if not picked:
         return df.select(*df.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
                                         for c in cols]).where(F.lit(False))
     types = {c: dim.schema[c].dataType for c in cols}
-    consts = F.array(*[F.struct(*[F.lit(row[c]).cast(types[c]).alias(c) for c in cols]) for row in picked])
-    return df.select("*", F.inline(consts))
+    out = None
+    for first in range(0, len(picked), ATTACHED_ROWS):
+        rows = picked[first:first + ATTACHED_ROWS]
+        consts = F.array(*[F.struct(*[F.lit(row[c]).cast(types[c]).alias(c) for c in cols]) for row in rows])
+        attached = df.select("*", F.inline(consts))
+        out = attached if out is None else out.unionByName(attached)
+    return out
 
 
 def bridge_join(rows: DataFrame, bindings: DataFrame, binding_key: str, to_iri,

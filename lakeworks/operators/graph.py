@@ -8,6 +8,8 @@ sees per-round counts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -63,8 +65,7 @@ def vertices_of(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------- connected components
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``vertex_id, component_id``: the smallest vertex id of each weakly
     connected component (direction ignored).
 
@@ -80,7 +81,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                   .distinct())
     current = _checkpoint(pairs, 0)
     last = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         sym = current.unionByName(current.select(F.col("y").alias("x"), F.col("x").alias("y")))
         low = sym.groupBy("x").agg(F.least(F.min("y"), F.first("x")).alias("m"))
         large = (sym.join(low, "x").where(F.col("y") > F.col("x"))
@@ -109,9 +110,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
 # ------------------------------------------------------------- pagerank
 
 
-LINKS_PER_PARTITION = 1_000_000
-
-
 def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
              max_iter: int | None = None, partitions: int | None = None) -> DataFrame:
     """``vertex_id, pagerank`` by the run-to-tolerance delta recurrence.
@@ -123,8 +121,7 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     rank.  When nothing is sent, ranks are scaled to sum to the vertex count.
 
     A round moves only the vertices still sending: the links (parallel edges
-    folded into one weighted link) are hash-partitioned by source once, about
-    a million links per partition, and cached; a round joins the senders to
+    folded into one weighted link) are hash-partitioned by source once and cached; a round joins the senders to
     them and aggregates the messages per receiver.  Each round's received
     deltas are checkpointed, which cuts the plan's lineage (a round's plan
     stays one join and one aggregation deep) and keeps the round if an
@@ -137,10 +134,8 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     base = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
                  .join(out_deg, "src")
                  .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    n_links = base.count()
-    n_parts = partitions or max(1, -(-n_links // LINKS_PER_PARTITION))
-    links = base.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = (base.repartition(partitions, "src") if partitions else base.repartition("src")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     work_root(edges.sparkSession)
     initial = vertices_of(edges).select(F.col("vertex_id").alias("src"),
                                         F.lit(reset).alias("delta"))
@@ -166,7 +161,6 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     ranks = total.groupBy("src").agg(F.sum("delta").alias("rank"))
     ranks = ranks.checkpoint(eager=True)
     links.unpersist()
-    base.unpersist()
     stats = ranks.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
     scale = float(stats["n"]) / float(stats["s"]) if stats["n"] else 1.0
     return ranks.select(F.col("src").alias("vertex_id"),

@@ -37,9 +37,6 @@ from lakeworks.functions.iri import normalize_text
 
 PROFILE_COLUMNS = ["iri", "email", "domain", "name", "status", "systems"]
 FEATURES = ["name_jaccard", "name_edit", "name_missing", "status_agree", "status_conflict"]
-# Largest edit distance between names that the edit feature resolves; a
-# larger distance counts as entirely different names.
-NAME_EDIT_RANGE = 8
 # Records per hash bucket when drawing non-matching pairs.
 BUCKET_SIZE = 8
 
@@ -95,13 +92,13 @@ def pair_features(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFr
     b_tokens = F.array_distinct(F.split(F.col("b_name"), " "))
     jaccard = (F.size(F.array_intersect(a_tokens, b_tokens))
                / F.size(F.array_union(a_tokens, b_tokens)))
-    edit = F.levenshtein(F.col("a_name"), F.col("b_name"), NAME_EDIT_RANGE)
+    edit = F.levenshtein(F.col("a_name"), F.col("b_name"))
     missing = F.col("a_name").isNull() | F.col("b_name").isNull()
     status_known = F.col("a_status").isNotNull() & F.col("b_status").isNotNull()
     return both.withColumns({
         "name_jaccard": F.when(missing, 0.0).otherwise(jaccard.cast("double")),
         "name_edit": F.when(missing | (edit < 0), 0.0).otherwise(
-            1.0 - edit.cast("double") / NAME_EDIT_RANGE),
+            1.0 - edit / F.greatest(F.length("a_name"), F.length("b_name"), F.lit(1))),
         "name_missing": missing.cast("double"),
         "status_agree": (status_known & (F.col("a_status") == F.col("b_status"))).cast("double"),
         "status_conflict": (status_known & (F.col("a_status") != F.col("b_status"))).cast("double"),

@@ -122,14 +122,14 @@ def co_purchase_edges(orders: DataFrame, min_orders: int = 2) -> DataFrame:
     """
     codes = orders.select("order_id", F.explode(F.array_distinct("items")).alias("code")).where(
         F.col("code").isNotNull())
-    frequent = (codes.groupBy("code").agg(F.count_distinct("order_id").alias("n"))
+    frequent = (codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") >= min_orders).select("code"))
     baskets = (codes.join(frequent, "code", "left_semi")
                     .groupBy("order_id").agg(F.array_sort(F.collect_set("code")).alias("codes"))
                     .where(F.size("codes") > 1))
     pairs = baskets.select("order_id", F.posexplode("codes").alias("i", "a"), "codes").select(
-        "order_id", "a", F.explode(F.slice("codes", F.col("i") + 2, 1 << 20)).alias("b"))
-    linked = (pairs.groupBy("a", "b").agg(F.count_distinct("order_id").alias("n"))
+        "order_id", "a", F.explode(F.slice("codes", F.col("i") + 2, F.size("codes"))).alias("b"))
+    linked = (pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
                    .where(F.col("n") >= min_orders))
     return linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         linked.select(F.col("b").alias("src"), F.col("a").alias("dst")))

@@ -69,9 +69,10 @@ def check_partition_rows(df: DataFrame, expected: DataFrame, column: str = "dt",
                       .select(column, F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
                       .withColumn("is_empty", F.col("row_count") == 0))
     if fail:
-        empty = [r[column] for r in report.where("is_empty").select(column).limit(20).collect()]
+        empty = [r[column] for r in report.where("is_empty").select(column).collect()]
         if empty:
-            raise EmptyPartitionError(f"no rows for {column} in {empty}")
+            more = f" and {len(empty) - 20} more" if len(empty) > 20 else ""
+            raise EmptyPartitionError(f"no rows for {column} in {empty[:20]}{more}")
     return report
 
 

@@ -172,20 +172,22 @@ def match_triples(facts: DataFrame, patterns: list[tuple], select: list[str] | N
 
     ``facts`` is a set of distinct facts.  A pattern term is a variable
     (``"?name"``), an IRI (plain text) or a literal (``Lit``).  Each pattern
-    is one filtered scan; scans are joined on the variables they share, in
-    the order given, so selective patterns should come first.  Patterns
-    that share no variable with the earlier ones are rejected, because
+    is one filtered scan; scans are joined on the variables they share, the
+    earliest pattern that shares one next, so selective patterns should come
+    first.  Patterns that no shared variables connect are rejected, because
     their solutions would be all pairs.
     """
     result, bound = None, []
-    for pattern in patterns:
-        frame, names = _pattern_frame(facts, pattern)
+    waiting = [_pattern_frame(facts, pattern) for pattern in patterns]
+    while waiting:
+        at = next((k for k, (_, names) in enumerate(waiting) if result is None or set(names) & set(bound)), None)
+        if at is None:
+            raise ValueError(f"no shared variable connects {[n for _, n in waiting]} with {bound}")
+        frame, names = waiting.pop(at)
         if result is None:
             result, bound = frame, names
             continue
         shared = [n for n in names if n in bound]
-        if not shared:
-            raise ValueError(f"pattern {pattern} shares no variable with the earlier patterns")
         result = result.join(frame, shared, "inner")
         bound += [n for n in names if n not in bound]
     cols = [v.lstrip("?") for v in select] if select else bound

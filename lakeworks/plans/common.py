@@ -24,7 +24,7 @@ cur AS (
   QUALIFY row_number() OVER (
     PARTITION BY order_id
     ORDER BY updated_at DESC, amount_cents DESC NULLS LAST, status DESC NULLS LAST,
-             dt DESC, customer_id DESC NULLS LAST, placed_at DESC, note DESC NULLS LAST, items DESC NULLS LAST) = 1
+             dt DESC, customer_id DESC NULLS LAST, placed_at DESC, items DESC NULLS LAST) = 1
 )"""
 
 
@@ -33,5 +33,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def current_orders_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current orders: the newest extract row of every order id."""
-    return current_orders(table(spark, tables_dir, "order_extracts"))
+    """Current orders: the newest extract row of every order id.
+
+    The long ``note`` texts, which no job on current orders uses, are not read.
+    """
+    return current_orders(table(spark, tables_dir, "order_extracts").drop("note"))

@@ -33,30 +33,19 @@ def orders_batch_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return spark.read.schema(LOADED_ORDERS).parquet(target)
 
 
-def extract_day_versions(spark: SparkSession, extracts: DataFrame) -> DataFrame:
-    """``(dt, version)``: the extract days in ascending order, numbered from 1.
-
-    The calendar of extract days is small (one row per day), so it is
-    collected to number it and joined back by broadcast.
-    """
-    days = sorted(r["dt"] for r in extracts.select("dt").distinct().collect())
-    return spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "dt string, version int")
-
-
 def merge_extract_days(spark: SparkSession, extracts: DataFrame, target: str, now=DEFAULT_NOW,
                        days: list[str] | None = None) -> int:
     """Merge extract days into the versioned orders table at ``target``.
 
-    Each day becomes one version: its rows with an order id, reduced to the
-    newest row per order id, with dollars and processing time.  Reading the
-    table merges the versions by order id, so a later day's row replaces the
-    stored one in full.  ``days`` limits the run to some days (a daily
-    schedule passes one); replaying a day rewrites only its own version.
+    Each day becomes one version, stored under its date (``20260215``): its
+    rows with an order id, reduced to the newest row per order id, with
+    dollars and processing time.  Reading the table merges the versions by
+    order id, so a later day's row replaces the stored one in full.  A daily
+    schedule may pass only a day's own rows, in any order of days, or limit
+    the run by ``days``; replaying a day rewrites only its own version.
     """
-    calendar = extract_day_versions(spark, extracts)
-    if days is not None:
-        calendar = calendar.where(F.col("dt").isin(list(days)))
-    rows = ops.clean_orders(extracts, now).join(F.broadcast(calendar), "dt")
+    rows = extracts if days is None else extracts.where(F.col("dt").isin(list(days)))
+    rows = ops.clean_orders(rows, now).withColumn("version", F.replace("dt", F.lit("-"), F.lit("")).cast("int"))
     order = [c for c in ops.CURRENT_ORDER_PREFERENCE if c != "dt"]
     daily = versions.latest_per_key(rows, ["version", "order_id"], order)
     return versions.write_versions(daily.select(*LOADED_ORDERS.fieldNames(), "version"), target)
@@ -96,7 +85,7 @@ def orders_version_diff(spark: SparkSession, tables_dir: str, from_version: int
     (``to_version`` defaults to the newest)."""
     path = merged_orders(spark, tables_dir, target=target)
     if to_version is None:
-        to_version = versions.list_versions(spark, path, LOADED_ORDERS)[-1]
+        to_version = len(versions.list_versions(spark, path, LOADED_ORDERS))
     if from_version >= to_version:
         raise ValueError("from_version must be lower than to_version")
     old = versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"], from_version)

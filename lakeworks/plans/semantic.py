@@ -20,7 +20,9 @@ from lakeworks.session import job_folder
 from lakeworks.sources import files
 from lakeworks.sources.tables import stream_table
 from lakeworks.streaming import jobs
+from lakeworks.streaming.dedup import stream_dedup_entities
 from lakeworks.streaming.enrich import stream_enrich_changes
+from lakeworks.streaming.runtime import read_slices
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +51,9 @@ def semantic_change_enrichment(spark: SparkSession, tables_dir: str, base_iri: s
     unknown topics are dropped."""
     work = target or job_folder(spark, "semantic_change_enrichment")
     raw = stream_table(spark, tables_dir, "source_records", max_files_per_trigger)
-    jobs.stream_append(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/table",
-                       f"{work}/_checkpoint", trigger)
-    return spark.read.parquet(f"{work}/table")
+    jobs.stream_append_once(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/table",
+                            f"{work}/_checkpoint", trigger)
+    return read_slices(spark, f"{work}/table").drop("batch_id")
 
 
 def customer_system_coverage(spark: SparkSession, tables_dir: str,
@@ -138,15 +140,13 @@ def entity_first_sightings(spark: SparkSession, tables_dir: str, horizon: str =
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream deduplication: each entity, by match key, emitted once across
     topics within a time horizon of broker time."""
-    from lakeworks.streaming.dedup import stream_dedup_entities
     work = target or job_folder(spark, "entity_first_sightings")
     raw = stream_table(spark, tables_dir, "source_records", max_files_per_trigger)
     enriched = entities.enrich_entities(raw, DEFAULT_RULES, base_iri)
     keyed = enriched.select("offset", "_entity_type", "iri", "timestamp",
                             entities.match_key(F.col("_entity_type"), F.col("_after")).alias("match_key"))
-    first = stream_dedup_entities(keyed, horizon)
-    jobs.stream_append(first, f"{work}/table", f"{work}/_checkpoint", trigger)
-    return spark.read.parquet(f"{work}/table").select("offset", "_entity_type", "match_key", "iri")
+    stream_dedup_entities(keyed, f"{work}/table", f"{work}/_checkpoint", horizon, trigger=trigger)
+    return read_slices(spark, f"{work}/table").select("offset", "_entity_type", "match_key", "iri")
 
 
 # ------------------------------------------------------ triple table jobs
@@ -161,7 +161,8 @@ def export_triples(spark: SparkSession, tables_dir: str, target: str | None = No
     work = target or job_folder(spark, "triples_text")
     lines = triples.export_triples(table(spark, tables_dir, "kg_triples"))
     lines.write.mode("overwrite").text(work)
-    return spark.read.text(work).withColumnRenamed("value", "line")
+    # Literals may hold carriage returns; only newlines end a line.
+    return spark.read.text(work, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def validate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,9 +361,9 @@ def semantic_medallion_flow(spark: SparkSession, tables_dir: str, base_iri: str
     """
     work = target or job_folder(spark, "semantic_medallion")
     raw = stream_table(spark, tables_dir, "source_records")
-    jobs.stream_append(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/silver",
-                       f"{work}/_checkpoint", trigger)
-    silver = spark.read.parquet(f"{work}/silver")
+    jobs.stream_append_once(stream_enrich_changes(raw, DEFAULT_RULES, base_iri), f"{work}/silver",
+                            f"{work}/_checkpoint", trigger)
+    silver = read_slices(spark, f"{work}/silver").drop("batch_id")
     crm = crm_with_iri(spark, tables_dir, base_iri)
     typed = silver.withColumn("_after", F.from_json(F.to_json("after"), "map<string, variant>"))
     cust = typed.where(F.col("_entity_type") == "customer")

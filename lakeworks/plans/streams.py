@@ -2,8 +2,9 @@
 
 Each job replays its topic from the first landed record with an
 ``availableNow`` trigger into a fresh folder (or ``target``), then returns
-the resulting table.  Passing ``trigger={"processingTime": "60 seconds"}``
-and ``wait=False`` runs the same job continuously.
+the resulting table.  Run again on the same ``target``, a job takes up what
+has landed since.  The stream functions of ``streaming.jobs`` also run
+continuously, with a ``processingTime`` trigger and ``wait=False``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from lakeworks.operators import cdc, events
 from lakeworks.plans.common import DEFAULT_NOW, table
 from lakeworks.session import job_folder
-from lakeworks.sources.tables import SCHEMAS, stream_table
+from lakeworks.sources.tables import stream_table
 from lakeworks.streaming import jobs
-from lakeworks.streaming.runtime import dedupe_stream_offsets, start
+from lakeworks.streaming.runtime import read_slices
 
 
 def _folder(spark: SparkSession, name: str, target: str | None) -> str:
@@ -68,22 +69,16 @@ def orders_stream_append(spark: SparkSession, tables_dir: str, target: str | Non
     """Append parsed order events exactly once, with event time from the
     epoch-millisecond placement time and a watermark without slack.
 
-    Two exactly-once stages: the first drops repeated deliveries of an offset
-    (state kept for a bounded span of broker time) and lands the raw records;
-    the second parses them, assigns event time with its watermark and
-    appends.  Late rows are appended too: no stateful step follows the
-    event-time watermark.
+    Late rows are appended too: no stateful step follows the watermark, and
+    a record counts as repeated only if its offset is already stored.
     """
     work = _folder(spark, "orders_stream_append", target)
     raw = stream_table(spark, tables_dir, "order_events", max_files_per_trigger)
-    jobs.stream_append(dedupe_stream_offsets(raw).drop("_dedupe"), f"{work}/records",
-                       f"{work}/_checkpoint_records", trigger)
-    landed = spark.readStream.schema(SCHEMAS["order_events"]).parquet(f"{work}/records")
-    timed = events.assign_event_time(events.parse_events(landed), "placed_at", "0 seconds")
+    timed = events.assign_event_time(events.parse_events(raw), "placed_at", "0 seconds")
     rows = timed.select("offset", "partition", "order_id", "customer_id", "amount_cents", "status",
                         "placed_at", "event_time")
-    jobs.stream_append(rows, f"{work}/table", f"{work}/_checkpoint", trigger)
-    return spark.read.parquet(f"{work}/table")
+    jobs.stream_append_once(rows, f"{work}/table", f"{work}/_checkpoint", trigger)
+    return read_slices(spark, f"{work}/table").drop("batch_id")
 
 
 def lambda_orders_serving(spark: SparkSession, tables_dir: str, view: str = "merged",
@@ -95,7 +90,7 @@ def lambda_orders_serving(spark: SparkSession, tables_dir: str, view: str = "mer
     run_time = now or _dt.datetime.now(_dt.timezone.utc)
     jobs.lambda_batch_layer(table(spark, tables_dir, "order_extracts"), f"{work}/table", run_time)
     raw = stream_table(spark, tables_dir, "order_events", max_files_per_trigger)
-    jobs.lambda_speed_layer(events.parse_events(dedupe_stream_offsets(raw)), f"{work}/table",
+    jobs.lambda_speed_layer(events.parse_events(raw), f"{work}/table",
                             f"{work}/_checkpoint", trigger)
     return jobs.lambda_serve(spark, f"{work}/table", view)
 
@@ -134,11 +129,15 @@ def customer_order_windows(spark: SparkSession, tables_dir: str, target: str | N
     windows = jobs.stream_window_counts(rows, ["customer_id"], "placed_at", duration, None, None)
     query = jobs.stream_append(windows, f"{work}/windows", f"{work}/_checkpoint", trigger)
     closed = spark.read.parquet(f"{work}/windows")
-    watermark = None
     progress = query.lastProgress or {}
     mark = (progress.get("eventTime") or {}).get("watermark")
     if mark:
         watermark = _dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+        spark.createDataFrame([(watermark,)], "watermark timestamp").write.mode("overwrite").parquet(f"{work}/watermark")
+    else:  # a run without new records goes on from the last one's watermark
+        stored = spark.read.schema("watermark timestamp").parquet(f"{work}/watermark")
+        watermark = stored.select(F.max("watermark").cast("double").alias("t")).first()["t"]
+        watermark = _dt.datetime.fromtimestamp(watermark, _dt.timezone.utc)
     batch_rows = (events.parse_events(cdc.dedupe_offsets(table(spark, tables_dir, "order_events")))
                         .where(F.col("customer_id").isNotNull() & F.col("placed_at").isNotNull()))
     all_windows = (batch_rows.groupBy(F.window("placed_at", duration), "customer_id")
@@ -147,6 +146,5 @@ def customer_order_windows(spark: SparkSession, tables_dir: str, target: str | N
                              .select("customer_id", F.col("window.start").alias("window_start"),
                                      F.col("window.end").alias("window_end"), "order_count",
                                      "amount_cents_sum"))
-    still_open = all_windows if watermark is None else all_windows.where(
-        F.col("window_end") > F.lit(watermark).cast("timestamp"))
+    still_open = all_windows.where(F.col("window_end") > F.lit(watermark).cast("timestamp"))
     return closed.unionByName(still_open)

@@ -82,12 +82,16 @@ def rebalanced(df: DataFrame, partition_by: list[str] | tuple) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | tuple = ()) -> int:
-    """Overwrite a Parquet dataset; returns the rows written."""
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | tuple = (),
+                  only_present: bool = False) -> int:
+    """Overwrite a Parquet dataset, or with ``only_present`` just the partitions
+    that ``df`` has rows for; returns the rows written."""
     observed, obs = _observed(rebalanced(df, partition_by))
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if only_present:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return _rows(obs)
 

@@ -59,12 +59,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream that picks up new files in ``folder``.
+    """Read table ``name`` as a file stream that picks up its new files.
 
-    The file pattern selects the table's own files, so the stream replays the
-    landed records from the beginning and then follows new ones.
+    The table may be one file, several files whose names start with its
+    name, or a folder of part files.  The stream replays the landed records
+    from the beginning and then follows new ones.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -32,14 +32,7 @@ def write_versions(df: DataFrame, path: str) -> int:
     overwrite), so re-running a backfill of some days is harmless.  Rows are
     rebalanced by version before writing (``files.rebalanced``).
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        return write_parquet(df, path, partition_by=[VERSION])
-    finally:
-        spark.conf.set(key, previous)
+    return write_parquet(df, path, partition_by=[VERSION], only_present=True)
 
 
 def list_versions(spark: SparkSession, path: str, schema: StructType) -> list[int]:
@@ -75,12 +68,16 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list, keep: list[st
 
 def read_as_of(spark: SparkSession, path: str, schema: StructType, keys: list[str],
                version: int | None = None) -> DataFrame:
-    """The table as it stood after loading ``version`` (latest when None)."""
+    """The table as it stood after load number ``version`` (latest when None).
+
+    Loads are counted from 1 in the order of their stored version numbers,
+    which need not be consecutive.
+    """
     if version is not None:
-        versions = list_versions(spark, path, schema)
-        if not versions or version < 1 or version > versions[-1]:
-            raise ValueError(f"version {version} does not exist; versions run from 1 to "
-                             f"{versions[-1] if versions else 0}")
+        stored = list_versions(spark, path, schema)
+        if not 1 <= version <= len(stored):
+            raise ValueError(f"version {version} does not exist; versions run from 1 to {len(stored)}")
+        version = stored[version - 1]
     rows = read_versions(spark, path, schema, upto=version)
     return latest_per_key(rows, keys, [VERSION], keep=list(schema.fieldNames())).select(
         *schema.fieldNames())

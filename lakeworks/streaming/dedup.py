@@ -2,69 +2,39 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-OUTPUT_SCHEMA = "offset long, _entity_type string, match_key string, iri string, timestamp timestamp"
-STATE_SCHEMA = "last_emitted_us long"
-OUTPUT_COLUMNS = ["offset", "_entity_type", "match_key", "iri", "timestamp"]
-
+from pyspark.sql.streaming import StreamingQuery
 
-def _interval_seconds(text: str) -> float:
-    m = re.fullmatch(r"\s*(\d+(?:\.\d+)?)\s*(second|minute|hour|day)s?\s*", text)
-    if not m:
-        raise ValueError(f"unsupported interval {text!r}")
-    unit = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[m.group(2)]
-    return float(m.group(1)) * unit
+from lakeworks.sources.versions import latest_per_key
+from lakeworks.streaming.runtime import BATCH_ID, batch_slices, start
 
 
-def stream_dedup_entities(keyed: DataFrame, horizon: str = "1 hour",
-                          key: str = "match_key", time_column: str = "timestamp") -> DataFrame:
-    """Emit each key's first record, then again only after ``horizon`` of
-    broker time has passed since its last emitted record.
+def stream_dedup_entities(keyed: DataFrame, target: str, checkpoint: str, horizon: str = "1 hour",
+                          key: str = "match_key", time_column: str = "timestamp",
+                          trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+    """Write each key's first record, then again only after ``horizon`` of
+    broker time has passed since its last written record.
 
-    State per key is the time of its last emitted record (epoch
-    microseconds) and is dropped by an event-time timeout once the
-    watermark passes that time plus the horizon, so state is held only
-    within the horizon.  Each micro-batch contributes at most its
-    earliest-offset record per key; rows arrive in Arrow chunks and only
-    the best row so far is kept, so a key with very many records never
-    sits whole in memory.
+    A micro-batch contributes at most its earliest-offset record per key.
+    The state is the output itself: of the earlier slices only rows within
+    the horizon of the batch's times, or later, are read.  Records may lag
+    by any time; one that is older than its key's last output is dropped.
     """
-    span_us = int(_interval_seconds(horizon) * 1_000_000)
-    columns = [key if c == "match_key" else time_column if c == "timestamp" else c
-               for c in OUTPUT_COLUMNS]
-
-    def first_sightings(group_key, chunks, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        best_offset = None
-        for pdf in chunks:
-            if len(pdf) == 0:
-                continue
-            offsets = pdf["offset"].to_numpy()
-            i = int(offsets.argmin())
-            if best is None or offsets[i] < best_offset:
-                best_offset = offsets[i]
-                best = pdf.iloc[i:i + 1]
-        last = int(state.get[0]) if state.exists else None
-        if best is not None:
-            ts = int(best["_ts_us"].iloc[0])
-            if last is None or ts > last + span_us:
-                out = best[columns]
-                yield out if columns == OUTPUT_COLUMNS else out.set_axis(OUTPUT_COLUMNS, axis=1)
-                state.update((ts,))
-                last = ts
-        if last is not None:
-            state.setTimeoutTimestamp((last + span_us) // 1000 + 1)
-
-    with_micros = keyed.withColumn("_ts_us", F.unix_micros(F.col(time_column)))
-    return (with_micros.withWatermark(time_column, horizon)
-                       .groupBy(key)
-                       .applyInPandasWithState(first_sightings, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                               GroupStateTimeout.EventTimeTimeout))
+    columns = keyed.columns
+    span = F.expr(f"INTERVAL {horizon}")
+
+    def first_sightings(batch: DataFrame, batch_id: int) -> DataFrame:
+        first = latest_per_key(batch, [key], [-F.col("offset")]).select(*columns)
+        oldest = batch.agg(F.min(time_column).alias("t"), F.min(F.col(time_column) - span).alias("from")).first()
+        if batch_id == 0 or oldest["t"] is None:
+            return first
+        recent = (batch.sparkSession.read.schema(f"{key} string, {time_column} timestamp, {BATCH_ID} long")
+                  .option("basePath", target).parquet(target)
+                  .where((F.col(BATCH_ID) < batch_id) & (F.col(time_column) >= F.lit(oldest["from"])))
+                  .groupBy(key).agg(F.max(time_column).alias("_last")))
+        return (first.join(recent, key, "left")
+                     .where(F.col("_last").isNull() | (F.col(time_column) > F.col("_last") + span))
+                     .select(*columns))
+
+    return start(keyed.writeStream.foreachBatch(batch_slices(target, first_sightings)), checkpoint, trigger, wait)

@@ -21,7 +21,7 @@ from lakeworks.operators import cdc, events
 from lakeworks.operators.orders import clean_orders
 from lakeworks.sources import files
 from lakeworks.sources.versions import latest_per_key
-from lakeworks.streaming.runtime import batch_slices, dedupe_stream_offsets, read_slices, start
+from lakeworks.streaming.runtime import batch_slices, new_offsets, read_slices, start
 
 # ---------------------------------------------------------------- change sync
 
@@ -97,6 +97,17 @@ def stream_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     return start(writer, checkpoint, trigger, wait)
 
 
+def stream_append_once(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                       wait: bool = True) -> StreamingQuery:
+    """Append records with an ``offset`` once each, however often and late they arrive.
+
+    Every micro-batch writes the offsets that no earlier one has stored to
+    its own slice, which a replay overwrites; read them with ``read_slices``.
+    """
+    write = batch_slices(path, lambda batch, batch_id: new_offsets(batch, batch_id, path))
+    return start(stream.writeStream.foreachBatch(write), checkpoint, trigger, wait)
+
+
 # ------------------------------------------------------------------ windows
 
 
@@ -134,10 +145,11 @@ def lambda_batch_layer(df: DataFrame, target: str, now) -> int:
 def lambda_speed_layer(stream: DataFrame, target: str, checkpoint: str,
                        trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
     """Append parsed events to the ``streaming`` slice, one slice per
-    micro-batch, so a replayed batch replaces its own rows."""
+    micro-batch, so a replayed batch replaces its own rows.  The slices keep
+    the records' offsets, by which repeated deliveries are left out."""
     def rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select(
-            "order_id", "customer_id", "status", "amount_cents", "placed_at",
+        return new_offsets(batch, batch_id, f"{target}/path=streaming").select(
+            "offset", "order_id", "customer_id", "status", "amount_cents", "placed_at",
             F.lit(None).cast("double").alias("amount_usd"),
             F.lit(None).cast("timestamp").alias("processed_at"))
 
@@ -198,7 +210,3 @@ def read_online_features(spark: SparkSession, target: str) -> DataFrame:
     return latest_per_key(rows, ["feature_key"], ["offset", "batch_id"]).select(
         "feature_key", "order_id", "amount_usd", "expires_at")
 
-
-def parsed_event_stream(stream: DataFrame) -> DataFrame:
-    """Order event stream parsed into typed columns, repeated offsets dropped."""
-    return events.parse_events(dedupe_stream_offsets(stream))

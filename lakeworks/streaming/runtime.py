@@ -42,14 +42,24 @@ def read_topic_stream(spark: SparkSession, source: str, topics: list[str] | str,
     return reader.parquet(source)
 
 
-def dedupe_stream_offsets(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of one offset.
+def new_offsets(batch: DataFrame, batch_id: int, stored_path: str) -> DataFrame:
+    """The records of a micro-batch that no earlier batch has stored.
 
-    Offsets grow with broker time and a repeated delivery carries the
-    original's broker time, so deduplication state is kept only for
-    ``delay`` of broker time, and a copy older than that is dropped as late.
+    One record of each offset is kept, and offsets found in earlier slices
+    at ``stored_path`` are left out.  Only slices' offsets between the
+    batch's smallest and largest are read, so sources may lag by any time
+    without losing records or keeping state.
     """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["offset"])
+    rows = batch.dropDuplicates(["offset"])
+    if batch_id == 0:
+        return rows
+    span = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+    if span["low"] is None:
+        return rows
+    stored = (batch.sparkSession.read.schema("offset long, batch_id long").option("basePath", stored_path)
+              .parquet(stored_path)
+              .where((F.col(BATCH_ID) < batch_id) & F.col("offset").between(span["low"], span["high"])))
+    return rows.join(stored.select("offset"), "offset", "left_anti").select(*batch.columns)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
