@@ -26,9 +26,13 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-cased words (letters and digits) of all texts, and each text's first one."""
     clean = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+", " ")
-    split = pc.ascii_split_whitespace(pc.utf8_trim(clean, " "))
-    offsets = split.offsets.to_numpy()
-    return split.flatten(), offsets - offsets[0]
+    split = pc.ascii_split_whitespace(clean)
+    offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+    words = split.flatten()
+    # Spaces at a text's ends give empty words.
+    full = pc.not_equal(words, "")
+    before = np.r_[0, np.cumsum(full.to_numpy(zero_copy_only=False))]
+    return words.filter(full), before[offsets]
 
 
 def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:

@@ -71,12 +71,16 @@ class UrlModel:
     feature than the same one in a path.
     """
 
-    def __init__(self, labelled: pd.DataFrame, penalty: float = 1e-3):
-        """``labelled`` has ``host``, ``path`` and ``blocked`` (0 or 1)."""
+    def __init__(self, labelled: pd.DataFrame, penalty: float = 1e-4, ordinary_weight: float = 3.0):
+        """``labelled`` has ``host``, ``path`` and ``blocked`` (0 or 1).
+
+        Ordinary URLs weigh more, as they are the more frequent kind.
+        """
         x = np.zeros((len(labelled), 1 << BUCKETS_LOG2), np.float32)
         rows, found, size = self._features(pa.array(labelled["host"]), pa.array(labelled["path"]))
         x[rows, found] = size
-        self.weights = fit_logistic(x, labelled["blocked"].to_numpy(np.float64), penalty=penalty, rounds=200)
+        blocked = labelled["blocked"].to_numpy(np.float64)
+        self.weights = fit_logistic(x, blocked, np.where(blocked == 1, 1.0, ordinary_weight), penalty, rounds=200)
 
     @staticmethod
     def _features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
