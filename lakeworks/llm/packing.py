@@ -18,8 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.llm.common import stored
+from lakeworks.llm.grams import row_groups
 from lakeworks.llm.tokens import text_tokenizer
 
+# Bytes of text tokenised at once.
+TEXT_STEP = 1 << 22
 BUCKET_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
@@ -39,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = text_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_groups(whole, 1, TEXT_STEP)):
             rows = []
             for doc, ids in zip(batch.column(0), tokenizer.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

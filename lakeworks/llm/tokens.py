@@ -15,11 +15,15 @@ import pyarrow.compute as pc
 # A word of Latin letters with ASCII marks behind it.  Left out are the
 # apostrophe, which starts contractions, and "<", which starts special tokens.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
-MAX_WORDS = 1_500_000
+MAX_WORDS = 400_000
 
 
 class WordIds(dict):
-    """Word to packed little-endian 32-bit ids, filled as words are met."""
+    """Word to packed little-endian 32-bit ids, filled as words are met.
+
+    Plain words are put together from their letters and marks, which are kept
+    once for all spellings with other marks or capitals.
+    """
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -53,12 +57,13 @@ class WordIds(dict):
         return word + self._piece(match[2]) if match[2] else word
 
     def __missing__(self, word: str) -> bytes:
-        match = PLAIN_WORD.fullmatch(word) if self.plain else None
-        ids = self._plain(match) if match else self.whole(word)
-        if len(self) >= MAX_WORDS:
+        if len(self) + len(self.pieces) >= MAX_WORDS:
             self.clear()
             self.pieces.clear()
-        self[word] = ids
+        match = PLAIN_WORD.fullmatch(word) if self.plain else None
+        if match:
+            return self._plain(match)
+        ids = self[word] = self.whole(word)
         return ids
 
 
