@@ -7,7 +7,7 @@ label and type filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.merge import merge_upsert
@@ -133,3 +133,24 @@ def co_purchase_edges(orders: DataFrame, min_orders: int = 2) -> DataFrame:
                    .where(F.col("n") >= min_orders))
     return linked.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         linked.select(F.col("b").alias("src"), F.col("a").alias("dst")))
+
+
+def product_recommendations(orders: DataFrame, k: int = 10) -> DataFrame:
+    """``customer_id, rank, item_code, score``: for each customer the ``k``
+    codes not bought yet that share most orders with the codes bought.
+
+    The score sums, over the customer's codes, the orders that hold both
+    codes.  Pairs are formed within an order's distinct codes only.
+    """
+    baskets = orders.select("customer_id", F.array_distinct(F.array_compact("items")).alias("codes"))
+    together = (baskets.select(F.explode("codes").alias("code"), "codes")
+                       .select("code", F.explode("codes").alias("item_code"))
+                       .where(F.col("code") != F.col("item_code"))
+                       .groupBy("code", "item_code").agg(F.count(F.lit(1)).alias("n")))
+    bought = (baskets.where(F.col("customer_id").isNotNull())
+                     .select("customer_id", F.explode("codes").alias("code")).distinct())
+    scores = (bought.join(together, "code").groupBy("customer_id", "item_code").agg(F.sum("n").alias("score"))
+                    .join(bought.withColumnRenamed("code", "item_code"), ["customer_id", "item_code"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_code")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                  .select("customer_id", "rank", "item_code", "score"))

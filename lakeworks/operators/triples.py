@@ -65,14 +65,22 @@ def record_triples(records: DataFrame, ontology: str = DEFAULT_ONTOLOGY,
                            *(["source"] if source is not None else [])))
 
 
+def _value_text(df: DataFrame, column: str) -> Column:
+    if df.schema[column].dataType.typeName() != "timestamp":
+        return F.col(column).cast("string")
+    utc = F.to_utc_timestamp(column, F.current_timezone())
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def table_to_triples(df: DataFrame, entity_type: str, ontology: str = DEFAULT_ONTOLOGY,
                      mapping: dict[str, tuple[str, bool]] | None = None) -> DataFrame:
     """Triples of a table with an ``iri`` column: a type triple per row and one
     triple per other column not starting with ``_``.
 
-    By default a column becomes a literal under its own name in the ontology
-    namespace; ``mapping`` gives a column its predicate name and whether its
-    value is an IRI.  Null values yield no triple.
+    By default a column becomes a literal under its name in camelCase in the
+    ontology namespace; ``mapping`` gives a column its predicate name and
+    whether its value is an IRI.  Null values yield no triple, and timestamps
+    are written in UTC with microseconds.
     """
     if "iri" not in df.columns:
         raise ValueError("table_to_triples needs an 'iri' column")
@@ -83,9 +91,10 @@ def table_to_triples(df: DataFrame, entity_type: str, ontology: str = DEFAULT_ON
     for c in df.columns:
         if c == "iri" or c.startswith("_"):
             continue
-        name, is_iri = mapping.get(c, (c, False))
+        first, *rest = c.split("_")
+        name, is_iri = mapping.get(c, (first + "".join(part[:1].upper() + part[1:] for part in rest), False))
         items.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(ontology + name).alias("predicate"), F.col(c).cast("string").alias("object"),
+            F.lit(ontology + name).alias("predicate"), _value_text(df, c).alias("object"),
             F.lit(is_iri).alias("object_is_iri"))))
     return (df.select(F.col("iri").alias("subject"),
                       F.explode(F.filter(F.array(*items), lambda t: t.isNotNull())).alias("t"))
@@ -300,6 +309,14 @@ ONTOLOGY_PROPERTIES = [
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def has_malformed_iri() -> Column:
+    """Whether a fact's subject or IRI object holds white space or lacks ``#``."""
+    def malformed(c: Column) -> Column:
+        return c.rlike(r"\s") | ~c.contains("#")
+
+    return malformed(F.col("subject")) | (F.col("object_is_iri") & malformed(F.col("object")))
+
+
 def check_ontology(facts: DataFrame, ontology: str = DEFAULT_ONTOLOGY) -> DataFrame:
     """One row per (fact, issue): ``malformed_iri``, ``unknown_class``,
     ``unknown_predicate``, ``domain_violation`` or ``range_violation``.
@@ -314,12 +331,8 @@ def check_ontology(facts: DataFrame, ontology: str = DEFAULT_ONTOLOGY) -> DataFr
     classes = [ontology + c for c in ONTOLOGY_CLASSES]
     typed = typed_subjects(facts).withColumn("_typed", F.lit(True))
 
-    def malformed(c: Column) -> Column:
-        return c.rlike(r"\s") | ~c.contains("#")
-
     issues = []
-    issues.append(facts.where(malformed(F.col("subject"))
-                              | (F.col("object_is_iri") & malformed(F.col("object"))))
+    issues.append(facts.where(has_malformed_iri())
                        .withColumn("issue", F.lit("malformed_iri")))
     issues.append(facts.where((F.col("predicate") == RDF_TYPE) & ~F.col("object").isin(*classes))
                        .withColumn("issue", F.lit("unknown_class")))

@@ -10,7 +10,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.iri import normalize_text
+from lakeworks.functions.columns import is_blank_id
+from lakeworks.functions.iri import mint_iri, normalize_text
 from lakeworks.operators import cdc, entities, matching, triples
 from lakeworks.operators.entities import DEFAULT_BASE_IRI, DEFAULT_RULES, OWL_SAME_AS, RDF_TYPE
 from lakeworks.operators.federation import bridge_join
@@ -19,6 +20,7 @@ from lakeworks.plans.common import DEFAULT_NOW, SHOP_BASE_IRI, SHOP_ONTOLOGY, cu
 from lakeworks.session import job_folder
 from lakeworks.sources import files
 from lakeworks.sources.tables import stream_table
+from lakeworks.sources.versions import latest_per_key
 from lakeworks.streaming import jobs
 from lakeworks.streaming.dedup import stream_dedup_entities
 from lakeworks.streaming.enrich import stream_enrich_changes
@@ -134,6 +136,34 @@ def semantic_triple_load(spark: SparkSession, tables_dir: str, ontology: str = D
     return spark.read.parquet(work).select(*FACT, "source", "ingested_at").distinct()
 
 
+TRIPLE_ORDER_COLUMNS = ["order_id", "customer_id", "status", "amount_cents", "placed_at"]
+
+
+def lakehouse_triple_build(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI,
+                           ontology: str = DEFAULT_ONTOLOGY, target: str | None = None, now=None) -> DataFrame:
+    """Turn the customer and order tables into triples that link each order
+    to its customer, and append them to the triple table.
+
+    Nothing is written if any IRI is malformed, for example because of a
+    base address with a space.
+    """
+    work = target or job_folder(spark, "lakehouse_triples")
+    customers = crm_with_iri(spark, tables_dir, base_iri)
+    extracts = table(spark, tables_dir, "order_extracts").where(~is_blank_id("order_id"))
+    orders = latest_per_key(extracts, ["order_id"], ["updated_at", "amount_cents", "status", "customer_id", "placed_at"],
+                            TRIPLE_ORDER_COLUMNS).withColumn("iri", mint_iri([F.col("order_id")], "order", base_iri))
+    placed = orders.join(customers.select("customer_id", F.col("iri").alias("customer_iri")), "customer_id")
+    of_orders = triples.table_to_triples(orders, "Order", ontology).unionByName(
+        triples.link_triples(placed, "iri", ontology + "placedBy", "customer_iri"))
+    facts = (triples.table_to_triples(customers, "Customer", ontology).withColumn("source", F.lit("crm_customers"))
+                    .unionByName(of_orders.withColumn("source", F.lit("order_extracts"))).distinct())
+    malformed = facts.where(triples.has_malformed_iri()).select("subject", "object").first()
+    if malformed:
+        raise ValueError(f"malformed IRI in {malformed.asDict()}; no triples were written")
+    triples.build_triple_table([facts], work, now or _dt.datetime.now(_dt.timezone.utc))
+    return spark.read.parquet(work).select(*FACT, "source", "ingested_at")
+
+
 def entity_first_sightings(spark: SparkSession, tables_dir: str, horizon: str = "1 hour",
                            base_iri: str = DEFAULT_BASE_IRI, target: str | None = None,
                            trigger: dict | None = None,
