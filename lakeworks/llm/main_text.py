@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -35,13 +35,16 @@ ul""".split())
 CELLS = {"td", "th", "br"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 ARTICLE = {"article", "main"}
-# Elements and parts of class, id and role names that hold no article text.
-LEFT_OUT = set("nav aside form footer button menu dialog head".split())
+# Elements that hold no article text.
+LEFT_OUT = set("nav aside footer button menu dialog head".split())
+# Parts of class, id and role names of elements that seldom hold article text.
 LEFT_OUT_NAMES = set("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment
 comments consent cookie cookies disqus footer form login masthead menu modal nav navbar navigation newsletter notice
 pagination popup promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget""".split())
 GROUP_WIDTH = 3
+# Text of less than this share of another part's counts as minor beside it.
+MINOR = 0.2
 
 
 @dataclass
@@ -69,19 +72,24 @@ class Node:
 # ------------------------------------------------------------------- one page
 
 
-def _left_out(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not inside_article:
-        return True
-    if tag in ARTICLE or tag in ("body", "html") or not attributes:
-        return False
-    return any(part in LEFT_OUT_NAMES for m in NAMES.finditer(attributes)
-               for part in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+def _label(tag: str, attributes: str) -> str:
+    """``tag``, followed by a dot and the telling names if it may hold no article text.
+
+    Digits are taken out of the names, as they often number pages.
+    """
+    if tag in ARTICLE or tag in ("body", "html"):
+        return tag
+    names = {re.sub(r"[^a-z_-]+", "", name) for m in NAMES.finditer(attributes or "")
+             for name in (m[1] or m[2] or m[3] or "").lower().split()
+             if not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", name))}
+    return ".".join([tag, *sorted(names)]) if names else "form." if tag == "form" else tag
 
 
 def read_page(html: str) -> tuple[Node, list[tuple[tuple[str, ...], int, str]]]:
     """The page's tree of block elements, and its text as ``(path, block, text)``.
 
-    Text of left-out elements is in neither.  A block element ends an open
+    Text of LEFT_OUT elements is in neither; elements that may hold no
+    article text have a dot in their label.  A block element ends an open
     paragraph, and an end tag closes everything opened after its start.
     """
     root = Node("")
@@ -92,7 +100,7 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[str, ...], int, str]]]:
         if stack[-1][2] or not raw:
             return
         text = unescape(raw)
-        texts.append((tuple(n[0] for n in stack[1:]), block, text))
+        texts.append((tuple(n[1].tag for n in stack[1:]), block, text))
         if text.strip():
             kids = stack[-1][1].kids
             if not kids or kids[-1].tag != "#":
@@ -118,8 +126,8 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[str, ...], int, str]]]:
         if tag in VOID:
             continue
         inside = any(n[0] in ARTICLE for n in stack)
-        skip = stack[-1][2] or _left_out(tag, token[4], inside)
-        node = Node(tag)
+        skip = stack[-1][2] or tag in LEFT_OUT or tag == "header" and not inside
+        node = Node(tag if skip else _label(tag, token[4]))
         if not skip:
             stack[-1][1].kids.append(node)
         stack.append((tag, node, skip))
@@ -127,6 +135,43 @@ def read_page(html: str) -> tuple[Node, list[tuple[tuple[str, ...], int, str]]]:
     return root, texts
 
 
+def judge_named(root: Node) -> dict[tuple[str, ...], bool]:
+    """Path of each named element of a page, and whether it holds the page's article.
+
+    It does if it has an ``article`` or ``main`` of some size, or most of the
+    text around it, and no article worth mentioning stands beside it.  The other named
+    elements are taken out of the tree.
+    """
+    sizes: dict[int, tuple[int, int]] = {}
+    found: dict[tuple[str, ...], bool] = {}
+
+    def measure(node: Node) -> tuple[int, int]:
+        """Text in ``node``, and that of its ``article`` and ``main`` elements."""
+        parts = [measure(k) for k in node.kids]
+        total = node.chars + sum(p[0] for p in parts)
+        sizes[id(node)] = total, total if node.tag in ARTICLE else sum(p[1] for p in parts)
+        return sizes[id(node)]
+
+    def visit(node: Node, path: tuple[str, ...], around: int, beside: int) -> None:
+        """``around`` is the text of the part judged, ``beside`` that of articles outside ``node``."""
+        kept = []
+        beside += sum(sizes[id(k)][1] for k in node.kids)
+        for kid in node.kids:
+            (size, own), place = sizes[id(kid)], (*path, kid.tag)
+            if "." in kid.tag:
+                holds = size > 0 and beside - own <= MINOR * size and (own > MINOR * around or 2 * size > around)
+                found[place] = found.get(place, False) or holds
+                if not holds:
+                    continue
+            if kid.kids:
+                visit(kid, place, size if "." in kid.tag or kid.tag in ARTICLE else around, beside - own)
+            kept.append(kid)
+        node.kids = kept
+
+    visit(root, (), measure(root)[0], 0)
+    return found
+
+
 # ------------------------------------------------------------------- wrappers
 
 
@@ -193,11 +238,15 @@ def article_path(wrapper: Node) -> tuple[str, ...]:
         path, node = (*path, best.tag) if best.tag != "+" else path, best
 
 
-def article_text(texts: list[tuple[tuple[str, ...], int, str]], path: tuple[str, ...]) -> str:
-    """The blocks under ``path``, one to a line, white space made single spaces."""
+def article_text(texts: list[tuple[tuple[str, ...], int, str]], path: tuple[str, ...],
+                 holders: Collection[tuple[str, ...]] = ()) -> str:
+    """The blocks under ``path``, one to a line, white space made single spaces.
+
+    Named elements are left out, but for those whose paths are ``holders``.
+    """
     blocks: dict[int, list[str]] = {}
     for own, block, text in texts:
-        if own[:len(path)] == path:
+        if own[:len(path)] == path and all(own[:k] in holders for k, tag in enumerate(own, 1) if "." in tag):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
@@ -206,42 +255,92 @@ def article_text(texts: list[tuple[tuple[str, ...], int, str]], path: tuple[str,
 # ------------------------------------------------------------------ all pages
 
 
-def _merged(wrappers: Iterator[str]) -> str:
-    node = None
-    for text in wrappers:
-        other = Node.from_list(json.loads(text))
-        node = other if node is None else merge(node, other)
-    return json.dumps(node.to_list(), separators=(",", ":"))
+@dataclass
+class Template:
+    """A wrapper, and for each path of named elements how many pages have it
+    and in how many of them it holds the article."""
+
+    wrapper: Node
+    named: dict[tuple[str, ...], tuple[int, int]]
+
+    @classmethod
+    def of_page(cls, tree: Node) -> Template:
+        named = judge_named(tree)
+        return cls(folded(tree), {path: (1, int(holds)) for path, holds in named.items()})
+
+    def add(self, other: Template) -> None:
+        self.wrapper = merge(self.wrapper, other.wrapper)
+        for path, (pages, holding) in other.named.items():
+            own = self.named.get(path, (0, 0))
+            self.named[path] = own[0] + pages, own[1] + holding
+
+    def dumps(self) -> str:
+        return json.dumps([self.wrapper.to_list(), list(self.named.items())], separators=(",", ":"))
+
+    @classmethod
+    def loads(cls, text: str) -> Template:
+        wrapper, named = json.loads(text)
+        return cls(Node.from_list(wrapper), {tuple(path): tuple(counts) for path, counts in named})
+
+    def holders(self) -> set[tuple[str, ...]]:
+        """Named elements that hold the article on at least half of the pages that have them."""
+        return {path for path, (pages, holding) in self.named.items() if 2 * holding >= pages}
+
+    def article(self) -> tuple[tuple[str, ...], set[tuple[str, ...]]]:
+        """Path of the element with the articles, and the named elements to keep."""
+        holders = self.holders()
+        return article_path(without_named(self.wrapper, holders)), holders
+
+
+def without_named(node: Node, holders: Collection[tuple[str, ...]], path: tuple[str, ...] = ()) -> Node:
+    """``node`` without the named elements that are not ``holders``."""
+    kids = []
+    for kid in node.kids:
+        place = path if kid.tag in "#+" else (*path, kid.tag)
+        if "." not in kid.tag or place in holders:
+            kids.append(without_named(kid, holders, place))
+    return replace(node, kids=kids)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, path`` from ``host, html``.
+    """``host, wrapper, article`` from ``host, html``.
 
-    Each task first merges its own pages of a host, so what is shuffled and
-    merged further does not grow with a host's pages; the tasks' wrappers
-    of a host are merged in two steps, the first one split by task.
+    ``article`` is the outcome of ``Template.article`` as JSON.  Each task
+    first merges its own pages of a host, so what is shuffled and merged
+    further does not grow with a host's pages; the tasks' wrappers of a host
+    are merged in two steps, the first one split by task.
     """
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, Node] = {}
+        found: dict[str, Template] = {}
         for batch in batches:
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                node = folded(read_page(html)[0])
-                found[host] = merge(found[host], node) if host in found else node
-        yield pa.RecordBatch.from_pydict({
-            "host": pa.array(list(found), pa.string()),
-            "wrapper": pa.array([json.dumps(n.to_list(), separators=(",", ":")) for n in found.values()], pa.string())})
+                page = Template.of_page(read_page(html)[0])
+                if host in found:
+                    found[host].add(page)
+                else:
+                    found[host] = page
+        yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()),
+                                          "wrapper": pa.array([t.dumps() for t in found.values()], pa.string())})
+
+    def merged(rows: pd.DataFrame) -> Template:
+        first, *others = map(Template.loads, rows["wrapper"])
+        for other in others:
+            first.add(other)
+        return first
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [_merged(rows["wrapper"])]})
+        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [merged(rows).dumps()]})
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
-        out = combine(rows)
-        return out.assign(path=["/".join(article_path(Node.from_list(json.loads(w)))) for w in out["wrapper"]])
+        template = merged(rows)
+        path, holders = template.article()
+        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [template.dumps()],
+                             "article": [json.dumps([path, sorted(holders)])]})
 
     partial = pages.select("host", "html").mapInArrow(infer, "host string, wrapper string")
     return (partial.withColumn("part", F.spark_partition_id() % 64)
                    .groupBy("host", "part").applyInPandas(combine, "host string, wrapper string")
-                   .groupBy("host").applyInPandas(finish, "host string, wrapper string, path string"))
+                   .groupBy("host").applyInPandas(finish, "host string, wrapper string, article string"))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -250,7 +349,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, reader
     comments, scripts and styles are left out; character references are
-    decoded.  Pages without a URL share a wrapper.  A page that lacks the
+    decoded.  Elements that only their names mark as such stay if they hold
+    the article on the host's pages.  Pages without a URL share a wrapper.  A page that lacks the
     element in which its host keeps articles is judged by itself.  Null or
     empty HTML gives an empty text.
     """
@@ -262,15 +362,16 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for html, article in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 tree, texts = read_page(html)
-                text = article_text(texts, tuple(path.split("/")) if path else ())
-                out.append(text or article_text(texts, article_path(folded(tree))))
+                path, holders = json.loads(article) if article else ((), ())
+                text = article_text(texts, tuple(path), set(map(tuple, holders)))
+                out.append(text or article_text(texts, *Template.of_page(tree).article()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())],
                 ["id", "url", "text", "n_chars"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(wrappers.select("host", "path"), "host", "left").select("id", "url", "html", "path")
+    return (rows.join(wrappers.select("host", "article"), "host", "left").select("id", "url", "html", "article")
                 .mapInArrow(extract, f"id {kind}, url string, text string, n_chars long")
                 .withColumnRenamed("id", id_column))

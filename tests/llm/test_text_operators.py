@@ -178,6 +178,21 @@ def test_article_of_a_page():
     assert article_text(found, article_path(folded(tree))) == "Title\nOne & two\nThree four\na\nb"
 
 
+def test_named_elements_around_the_article_stay(spark):
+    story = "<h1>Title</h1><p>" + prose(70, 60) + "</p>"
+    junk = '<div class="widget">Latest</div><div class="comments"><article>me too</article></div>'
+    pages = [f'<div class="page has-sidebar"><article>{story}</article>{junk}</div>',
+             f'<div class="elementor-widget elementor-7">{story}</div>{junk}',
+             f'<div id="content" class="post share-enabled">{story}</div>{junk}',
+             f'<form id="aspnetForm"><div>{story}</div>{junk}</form>',
+             f'<main><div class="widget-area">{story}</div></main>{junk}',
+             f'<article>{story}</article><div class="comments"><p>{prose(71, 150)}</p></div>']
+    rows = [(10 * k + n, f"http://h{k}.example/{n}", f"<html><body><nav>Menu</nav>{page}</body></html>")
+            for k, page in enumerate(pages) for n in range(3)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {r[0]: "Title\n" + prose(70, 60) for r in rows}
+
+
 def test_pages_without_html_or_url(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "http://a.b/", ""), (3, "no url", "<article>x</article>"),
                                    (4, "http://a.b/", "plain &lt;text")], "page_id long, url string, html string")
