@@ -21,6 +21,16 @@ RARE = 1e-8
 # Words of benchmark text searched for in one pass over the documents.
 PASS_WORDS = 2_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
+# An alignment as good as this many copied words is a quote, however long the item is.
+QUOTE_WORDS = 13
+# Below that, an alignment of fewer words than this may be chance, unless it has most of the item.
+CHANCE_WORDS, MOST = 8, 0.6
+
+
+def least_score(words: int, similarity: float) -> float:
+    """The alignment score from which text counts as a copy of an item of so many words."""
+    whole = MATCH * words
+    return min(max(similarity * whole, min(MOST * whole, MATCH * CHANCE_WORDS)), MATCH * QUOTE_WORDS)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -82,6 +92,9 @@ class PassageIndex:
     def choose_seeds(self, counts: np.ndarray, total: int) -> None:
         """Keep each item's rare n-grams, and at least the rarer half of them.
 
+        The rarest of all n-grams within QUOTE_WORDS words is kept as well,
+        so every quote of that length has a seed.
+
         Rarity comes from how often the corpus uses the words, not from how
         often it has the n-gram: a passage that leaked into thousands of
         documents keeps its seeds.
@@ -91,14 +104,17 @@ class PassageIndex:
         for item, codes in self.items.items():
             size = min(SEED_WORDS, len(codes))
             rarity = sum(chance[codes[k:len(codes) - size + 1 + k]] for k in range(size))
-            for at in np.flatnonzero(rarity <= max(np.log(RARE), np.median(rarity))):
+            runs = np.lib.stride_tricks.sliding_window_view(rarity, min(QUOTE_WORDS - size + 1, len(rarity)))
+            kept = rarity <= max(np.log(RARE), np.median(rarity))
+            kept[np.arange(len(runs)) + runs.argmin(1)] = True
+            for at in np.flatnonzero(kept):
                 places[size, int(self.grams(codes[at:at + size], size)[0])].append((item, int(at)))
         self.seeds = {size: np.array(sorted(g for s, g in places if s == size), np.uint64)
                       for size in {s for s, _ in places}}
         self.places = dict(places)
 
-    def search(self, texts: pa.Array, least: float) -> Iterator[tuple[int, int, float]]:
-        """``(row, item, similarity)`` for passages that score at least ``least``."""
+    def search(self, texts: pa.Array, similarity: float) -> Iterator[tuple[int, int, float]]:
+        """``(row, item, similarity)`` for passages that reach ``least_score``."""
         codes, starts = self.codes(texts)
         windows = defaultdict(set)
         for size, seeds in self.seeds.items():
@@ -120,19 +136,22 @@ class PassageIndex:
             inside = (at >= starts[rows, None]) & (at < starts[rows + 1, None])
             text = np.where(inside, codes[np.clip(at, 0, len(codes) - 1)], 0)
             score = np.concatenate([align(own, part) for part in np.array_split(text, -(-len(text) // 4096))])
-            similar = pd.Series(score / (MATCH * len(own))).groupby(rows).max()
-            yield from ((int(r), item, float(v)) for r, v in similar.items() if v >= least)
+            best = pd.Series(score).groupby(rows).max()
+            best = best[best >= least_score(len(own), similarity)]
+            yield from ((int(r), item, float(v)) for r, v in (best / (MATCH * len(own))).items())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  item_column: str = "item_id", item_text: str = "text", similarity: float = 0.6,
+                  item_column: str = "item_id", item_text: str = "text", similarity: float = 0.4,
                   pass_words: int = PASS_WORDS) -> DataFrame:
-    """``<id>, <item>, similarity``: documents that contain a benchmark item.
+    """``<id>, <item>, similarity``: documents that contain a benchmark item or quote it.
 
     Documents that share a rare n-gram of words with an item are aligned
     with it around the shared place.  The similarity is the alignment's
     score over that of a perfect copy: a copy in which a fifth of the words
-    were replaced scores 0.7.
+    were replaced scores 0.7, one with two fifths replaced 0.4.  Documents
+    count from ``similarity`` on, where unrelated text does not come, and
+    with less if the alignment is worth QUOTE_WORDS copied words.
 
     Items without words and null or empty documents match nothing.  The
     benchmark goes to every task, in passes of at most ``pass_words`` words

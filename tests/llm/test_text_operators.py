@@ -163,11 +163,13 @@ def test_passages_are_found_after_edits(spark, benchmark):
     passage = prose(4, 60).split()
     edited = [w if k % 8 else "changed" for k, w in enumerate(passage)]
     rows = [(1, "intro " + " ".join(passage)), (2, "intro " + " ".join(edited) + " outro"), (3, prose(50, 400)),
-            (4, None), (5, ""), (6, " ".join(passage[:15]))]
+            (4, None), (5, ""), (6, " ".join(passage[:15])), (7, " ".join(passage[:5])),
+            (8, "intro " + " ".join("changed" if k % 10 in (0, 3, 6) else w for k, w in enumerate(passage))),
+            (9, "intro " + " ".join(passage[30:43]) + " outro")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     for words in (2_000_000, 40):
         got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_passages(docs, benchmark, pass_words=words).collect()}
-        assert set(got) == {(1, 1), (2, 1)} and got[1, 1] == 1.0 > got[2, 1]
+        assert set(got) == {(1, 1), (2, 1), (6, 1), (8, 1), (9, 1)} and got[1, 1] == 1.0 > got[2, 1] > got[8, 1]
 
 
 def test_article_of_a_page():
