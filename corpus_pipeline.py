@@ -3,12 +3,14 @@
 Every stage takes ``(spark, docs, tables_dir)`` and works on the documents
 that the stage before it kept.  All but the last return documents with
 their columns unchanged; the last returns the documents' places in
-sequences.
+sequences.  Ids may be missing or repeat: documents are told apart by id
+and text.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.llm.common import stored
 from lakeworks.llm.decontamination import find_passages
@@ -20,29 +22,51 @@ from lakeworks.llm.toxicity import toxicity_scores
 from lakeworks.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``: id and digest of the text, ordered by id."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return docs.withColumn("row_key", F.struct("doc_id", F.unhex(digest).alias("digest")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs``, which have keys, without the keys of ``rejected``, and without the key column."""
+    return docs.join(rejected.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, taught by all labels, calls toxic."""
-    scores = toxicity_scores(docs, read_table(spark, tables_dir, "labels"))
+    docs = _keyed(docs)
+    scores = toxicity_scores(docs, read_table(spark, tables_dir, "labels"), key_column="row_key")
     return _without(docs, scores.where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one document of each text.
+
+    Copies under another id than the kept one's are left out by their keys.
+    Where the kept document itself was loaded more than once, its rows are
+    reduced to one; only those rows' texts are shuffled for it.
+    """
+    key = F.struct("doc_id", F.unhex("text_sha256").alias("digest"))
+    copies = (exact_duplicates(docs).where("not kept")
+              .select(key.alias("row_key"), F.expr("doc_id <=> keep_id").alias("loaded_again")).distinct())
+    copies = stored(copies, "copied-texts")
+    docs = _keyed(docs)
+    again = docs.join(copies.where("loaded_again"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return _without(docs, copies).unionByName(again.drop("row_key"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs, shingle_words=3, distance=2).where("doc_id != component_id"))
+    docs = _keyed(docs)
+    groups = near_duplicates(docs, id_column="row_key", shingle_words=3, distance=2)
+    return _without(docs, groups.where("row_key != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that contain a passage of the benchmark."""
-    return _without(docs, find_passages(docs, read_table(spark, tables_dir, "benchmark")))
+    docs = _keyed(docs)
+    return _without(docs, find_passages(docs, read_table(spark, tables_dir, "benchmark"), id_column="row_key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

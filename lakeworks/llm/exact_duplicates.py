@@ -39,8 +39,9 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """``<id>, keep_id, group_size, kept, text_sha256``: one row per document.
 
     Documents with the same text (null counts as empty) form a group; the
-    one with the largest id stays.  Rows that share an id and a text share
-    their outcome.  An empty table gives an empty result.
+    one with the largest id stays.  Exactly one row of each group is kept,
+    also where rows share their id or have none.  An empty table gives an
+    empty result.
 
     A text may be repeated in a large share of all rows.  Misra-Gries
     summaries of the partitions name at most ``counters`` frequent digests;
@@ -49,22 +50,24 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     task.  Only the remaining, rarer digests are shuffled.
     """
     digests = stored(docs.select(
-        F.col(id_column), F.unhex(F.sha2(F.coalesce(text_column, F.lit("")), 256)).alias("digest")),
-        "text-digests")
+        F.col(id_column), F.unhex(F.sha2(F.coalesce(text_column, F.lit("")), 256)).alias("digest"),
+        F.monotonically_increasing_id().alias("row")), "text-digests")
+    # Rows are numbered, as ids may repeat; a missing id is the smallest.
+    last = F.max(F.struct(id_column, "row"))
     summaries = digests.select("digest").mapInArrow(
         lambda batches: _frequent(batches, counters), "digest binary, n long")
     candidates = (summaries.groupBy("digest").agg(F.sum("n").alias("n"))
                            .orderBy(F.desc("n"), "digest").limit(counters).select("digest"))
     winners = (digests.join(F.broadcast(candidates), "digest")
                       .groupBy("digest")
-                      .agg(F.max(id_column).alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+                      .agg(last.alias("keep"), F.count(F.lit(1)).alias("group_size")))
     winners = stored(winners, "frequent-texts")
     marked = digests.join(F.broadcast(winners), "digest", "left")
     same_text = Window.partitionBy("digest")
-    rest = (marked.where(F.col("keep_id").isNull())
-                  .withColumn("keep_id", F.max(id_column).over(same_text))
+    rest = (marked.where(F.col("keep").isNull())
+                  .withColumn("keep", last.over(same_text))
                   .withColumn("group_size", F.count(F.lit(1)).over(same_text)))
-    return (marked.where(F.col("keep_id").isNotNull()).unionByName(rest)
-                  .select(id_column, "keep_id", "group_size",
-                          (F.col(id_column) == F.col("keep_id")).alias("kept"),
+    return (marked.where(F.col("keep").isNotNull()).unionByName(rest)
+                  .select(id_column, F.col("keep")[id_column].alias("keep_id"), "group_size",
+                          (F.col("row") == F.col("keep")["row"]).alias("kept"),
                           F.lower(F.hex("digest")).alias("text_sha256")))

@@ -53,7 +53,7 @@ def fit_positive_unlabelled(x: np.ndarray, positive: np.ndarray, unlabelled: np.
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                     id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
                     max_positive: int = 4_000, max_unlabelled: int = 8_000, features: int = 1_024,
-                    threshold: float = 0.3) -> DataFrame:
+                    threshold: float = 0.3, key_column: str | None = None) -> DataFrame:
     """``<id>, score, predicted``: how likely each text is toxic.
 
     ``labels`` holds 1 for confirmed toxic documents.  Only documents for
@@ -63,7 +63,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     label.  The class prior is the labelled rows' share of toxic ones.  A
     text is described by which letter n-grams occur in it.
 
-    Empty and null texts get the score of a text without any known n-gram.
+    Where ids may repeat, ``key_column`` names the column that stands for the
+    id in the result.  Empty and null texts get the score of a text without any known n-gram.
     Without confirmed toxic rows every document scores near the prior.
     """
     learn_from = F.lit(True) if learn_from is None else learn_from
@@ -107,7 +108,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
                 z = np.bincount(rows, weights[:-1][found], batch.num_rows) + weights[-1]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sigmoid(z))], ["id", "score"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (texts.mapInArrow(score, f"id {kind}, score double")
-                 .select(F.col("id").alias(id_column), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted")))
+    key = key_column or id_column
+    kind = docs.schema[key].dataType.simpleString()
+    return (docs.select(key, text_column).mapInArrow(score, f"id {kind}, score double")
+                .select(F.col("id").alias(key), "score",
+                        (F.col("score") >= threshold).cast("int").alias("predicted")))

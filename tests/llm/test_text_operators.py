@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeworks.llm import repeats, simhash
 from lakeworks.llm.decontamination import find_passages
 from lakeworks.llm.exact_duplicates import exact_duplicates
@@ -67,6 +68,23 @@ def test_exact_duplicates_match_grouping(docs, texts):
         assert got[i]["text_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark, benchmark, tmp_path):
+    story, other, leak = prose(60, 200), prose(61, 200), prose(4, 60)
+    rows = [(1, story), (1, story), (None, other), (None, other), (2, "short one"), (3, "short one"), (3, "short one"),
+            (4, prose(62, 200)), (4, leak), (5, prose(63, 300)), (5, prose(63, 300) + " x"), (6, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for counters in (1, 1024):
+        kept = [r["text_sha256"] for r in exact_duplicates(docs, counters=counters).where("kept").collect()]
+        assert len(kept) == len(set(kept)) == len({t or "" for _, t in rows})
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
+    assert sorted(r["text"] or "" for r in docs.collect()) == sorted({t or "" for _, t in rows})
+    docs = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    left = Counter((r["doc_id"], (r["text"] or "").removesuffix(" x")) for r in docs.collect())
+    assert left == Counter([(1, story), (None, other), (3, "short one"), (4, prose(62, 200)), (5, prose(63, 300)), (6, "")])
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
     def plain(text):
         words = [w for w in (text or "").encode().lower().split()]
