@@ -23,14 +23,15 @@ class LanguageFilter:
     Adding an n-gram of a language sets the language's bit in the n-gram's
     slots; the AND of an n-gram's slots is the set of all languages that
     contain it, up to false positives, whose rate is known for each language
-    from the share of its bits that are set.
+    from the share of its bits that are set.  Each 64 languages take one
+    array of masks.
     """
 
     def __init__(self, languages: list[str], slots_log2: int = 20, probes: int = 2):
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit into a mask")
         self.languages, self.log2, self.probes = languages, slots_log2, probes
-        self.masks = np.zeros(1 << slots_log2, np.uint64 if len(languages) > 8 else np.uint8)
+        kind = np.uint64 if len(languages) > 8 else np.uint8
+        self.masks = [np.zeros(1 << slots_log2, kind) for _ in range(0, max(len(languages), 1), 64)]
+        self.rates: np.ndarray | None = None
 
     def _slots(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
         for probe in range(self.probes):
@@ -38,30 +39,38 @@ class LanguageFilter:
             yield (hashes >> shift) & np.uint64((1 << self.log2) - 1)
 
     def add(self, language: int, hashes: np.ndarray) -> None:
+        masks = self.masks[language // 64]
         for slots in self._slots(hashes):
-            self.masks[slots] |= self.masks.dtype.type(1 << language)
+            masks[slots] |= masks.dtype.type(1 << language % 64)
+        self.rates = None
 
-    def contained(self, hashes: np.ndarray) -> np.ndarray:
+    def contained(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The n-grams' masks, one array for each 64 languages."""
         found = None
         for slots in self._slots(hashes):
-            found = self.masks[slots] if found is None else found & self.masks[slots]
+            own = [masks[slots] for masks in self.masks]
+            found = own if found is None else [a & b for a, b in zip(found, own)]
         return found
 
+    def _bits(self, masks: list[np.ndarray], language: int) -> np.ndarray:
+        bit = masks[0].dtype.type
+        return (masks[language // 64] >> bit(language % 64)) & bit(1)
+
     def false_positives(self) -> np.ndarray:
-        bit = self.masks.dtype.type
-        return np.array([np.mean((self.masks >> bit(k)) & bit(1)) ** self.probes for k in range(len(self.languages))])
+        if self.rates is None:
+            self.rates = np.array([np.mean(self._bits(self.masks, k)) ** self.probes for k in range(len(self.languages))])
+        return self.rates
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Share of each text's n-grams that each language contains, corrected
         for the n-grams that only seem to be contained."""
         counts = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts))
-        bit = self.masks.dtype.type
         for rows, hashes in gram_hashes(letters_only(texts), GRAM_BYTES):
             masks = self.contained(hashes)
             total += np.bincount(rows, minlength=len(texts))
             for k in range(len(self.languages)):
-                counts[:, k] += np.bincount(rows, (masks >> bit(k)) & bit(1), len(texts))
+                counts[:, k] += np.bincount(rows, self._bits(masks, k), len(texts))
         rate = self.false_positives()
         expected = total[:, None] * rate
         return np.maximum(counts - expected, 0) / np.maximum(total[:, None] * (1 - rate), 1e-9)

@@ -243,6 +243,17 @@ def test_models_learn_from_labels(spark):
     assert found.where("lang_pred != lang").count() == 0
 
 
+def test_more_than_64_languages(spark):
+    """Each made-up language has words of its own."""
+    words = {f"l{k:03}": ["".join(random.Random(f"{k} {n}").choices("abcdefghijklmnopqrstuvwxyz", k=7)) for n in range(20)]
+             for k in range(130)}
+    rows = [(130 * n + k, prose(130 * n + k, 40, own), name)
+            for n in range(3) for k, (name, own) in enumerate(words.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, learn_from=F.col("doc_id") < 260).join(docs, "doc_id")
+    assert found.count() == len(rows) and found.where("lang_pred != lang").count() == 0
+
+
 def test_odd_rows_get_scores(spark, docs, labels, texts):
     for scores in (toxicity_scores(docs, labels), quality_scores(docs, labels), identify_languages(docs)):
         assert scores.count() == len(texts) and scores.where("score < 0 or score > 1 or score is null").count() == 0
