@@ -2,16 +2,17 @@
 
 Pages of a host come from the same templates.  A wrapper is a union-free
 regular expression over a host's token streams, kept as a tree: elements,
-text slots, and marks for parts that are optional or repeat.  It is formed
-by aligning one page after another; a mismatch makes a part optional or
-folds it into a repeated group.  The text measured in its slots shows which
-element of the template holds the articles.
+text slots, and marks for parts that repeat.  It is formed by aligning one
+page after another; a mismatch adds a part or folds it into a repeated group.
+The text measured in its slots shows which elements hold the articles, and
+the texts that a slot has on most pages belong to the template.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
@@ -19,6 +20,7 @@ from html import unescape
 
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +47,10 @@ widget""".split())
 GROUP_WIDTH = 3
 # Text of less than this share of another part's counts as minor beside it.
 MINOR = 0.2
+# A text belongs to the template if so many pages, and this share of those with its slot, have it.
+FIXED_PAGES, FIXED_SHARE = 3, 0.5
+# Texts counted in a task before it passes them on.
+SEEN_TEXTS = 200_000
 
 
 @dataclass
@@ -55,18 +61,17 @@ class Node:
     kids: list[Node] = field(default_factory=list)
     chars: int = 0
     repeats: bool = False
-    optional: bool = False
 
     def total(self) -> int:
         return self.chars + sum(k.total() for k in self.kids)
 
     def to_list(self) -> list:
-        return [self.tag, self.chars, self.repeats, self.optional, [k.to_list() for k in self.kids]]
+        return [self.tag, self.chars, self.repeats, [k.to_list() for k in self.kids]]
 
     @classmethod
     def from_list(cls, parts: list) -> Node:
-        tag, chars, repeats, optional, kids = parts
-        return cls(tag, [cls.from_list(k) for k in kids], chars, repeats, optional)
+        tag, chars, repeats, kids = parts
+        return cls(tag, [cls.from_list(k) for k in kids], chars, repeats)
 
 
 # ------------------------------------------------------------------- one page
@@ -176,21 +181,19 @@ def judge_named(root: Node) -> dict[tuple[str, ...], bool]:
 
 
 def align(ours: list[Node], theirs: list[Node]) -> list[Node]:
-    """Two sequences as one: matching parts merge, the others become optional."""
+    """Two sequences as one: matching parts merge, the others stay."""
     out: list[Node] = []
     matcher = SequenceMatcher(None, [n.tag for n in ours], [n.tag for n in theirs], autojunk=False)
     for kind, a, b, c, d in matcher.get_opcodes():
         if kind == "equal":
             out += [merge(x, y) for x, y in zip(ours[a:b], theirs[c:d])]
         else:
-            for node in (*ours[a:b], *theirs[c:d]):
-                node.optional = True
-                out.append(node)
+            out += [*ours[a:b], *theirs[c:d]]
     return fold(out)
 
 
 def merge(a: Node, b: Node) -> Node:
-    return Node(a.tag, align(a.kids, b.kids), a.chars + b.chars, a.repeats or b.repeats, a.optional or b.optional)
+    return Node(a.tag, align(a.kids, b.kids), a.chars + b.chars, a.repeats or b.repeats)
 
 
 def fold(nodes: list[Node]) -> list[Node]:
@@ -238,18 +241,84 @@ def article_path(wrapper: Node) -> tuple[str, ...]:
         path, node = (*path, best.tag) if best.tag != "+" else path, best
 
 
-def article_text(texts: list[tuple[tuple[str, ...], int, str]], path: tuple[str, ...],
-                 holders: Collection[tuple[str, ...]] = ()) -> str:
-    """The blocks under ``path``, one to a line, white space made single spaces.
+def article_paths(wrapper: Node) -> list[tuple[str, ...]]:
+    """The article path, then that of the template without this element, and so on."""
+    def without(node: Node, path: tuple[str, ...]) -> Node:
+        kids = []
+        for kid in node.kids:
+            if kid.tag == "+":
+                kids.append(without(kid, path))
+            elif kid.tag != path[0]:
+                kids.append(kid)
+            elif len(path) > 1:
+                kids.append(without(kid, path[1:]))
+        return replace(node, kids=kids)
+
+    paths = [article_path(wrapper)]
+    while paths[-1]:
+        wrapper = without(wrapper, paths[-1])
+        if not wrapper.total():
+            break
+        paths.append(article_path(wrapper))
+    return paths
+
+
+Text = tuple[tuple[str, ...], int, str]
+Line = tuple[tuple[str, ...], str]
+
+
+def page_lines(texts: list[Text]) -> list[Line]:
+    """Path and text of every block with text, white space made single spaces."""
+    blocks: dict[int, tuple[tuple[str, ...], list[str]]] = {}
+    for path, block, text in texts:
+        blocks.setdefault(block, (path, []))[1].append(text)
+    lines = ((path, " ".join("".join(parts).split())) for path, parts in blocks.values())
+    return [(path, line) for path, line in lines if line]
+
+
+def without_left_out(lines: list[Line], holders: Collection[tuple[str, ...]]) -> list[Line]:
+    """``lines`` without those in named elements, but for elements whose paths are ``holders``."""
+    return [(path, line) for path, line in lines
+            if all(path[:k] in holders for k, tag in enumerate(path, 1) if "." in tag)]
+
+
+def article_text(texts: list[Text], path: tuple[str, ...], holders: Collection[tuple[str, ...]] = ()) -> str:
+    """The blocks under ``path``, one to a line, without left-out elements."""
+    return "\n".join(line for own, line in without_left_out(page_lines(texts), holders) if own[:len(path)] == path)
+
 
-    Named elements are left out, but for those whose paths are ``holders``.
+def slot_of(path: tuple[str, ...], line: str = "") -> int:
+    """Number of a slot, or of a text in it."""
+    return xxhash.xxh64_intdigest("\n".join((*path, "", line)).encode("utf-8", "surrogatepass")) >> 1
+
+
+def page_text(html: str, paths: list[tuple[str, ...]], holders: set[tuple[str, ...]], fixed: Collection[int]) -> str:
+    """The article of a page whose host keeps articles under one of ``paths``.
+
+    Texts in ``fixed`` belong to the template.  A page with hardly any other
+    text is a copy of other pages, and keeps them.  The first path counts
+    that has more than a minor part of what the best one has.
     """
-    blocks: dict[int, list[str]] = {}
-    for own, block, text in texts:
-        if own[:len(path)] == path and all(own[:k] in holders for k, tag in enumerate(own, 1) if "." in tag):
-            blocks.setdefault(block, []).append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+    tree, texts = read_page(html)
+    every = page_lines(texts)
+
+    def size(lines: list[Line], path: tuple[str, ...] = ()) -> int:
+        return sum(len(line) for own, line in lines if own[:len(path)] == path)
+
+    def choose(paths: list[tuple[str, ...]], holders: set[tuple[str, ...]]) -> tuple[str, bool]:
+        lines = without_left_out(every, holders)
+        changing = [x for x in lines if slot_of(*x) not in fixed] if fixed else lines
+        if size(changing) >= MINOR * size(lines):
+            lines = changing
+        sizes = [size(lines, path) for path in paths]
+        best = max(sizes, default=0)
+        if not best:
+            return "", False
+        path = next(p for p, n in zip(paths, sizes) if n >= MINOR * best)
+        return "\n".join(x for own, x in lines if own[:len(path)] == path), best >= MINOR * size(lines)
+
+    text, fits = choose(paths, holders)
+    return text if fits or not every else choose(*Template.of_page(tree).articles())[0] or text
 
 
 # ------------------------------------------------------------------ all pages
@@ -286,10 +355,10 @@ class Template:
         """Named elements that hold the article on at least half of the pages that have them."""
         return {path for path, (pages, holding) in self.named.items() if 2 * holding >= pages}
 
-    def article(self) -> tuple[tuple[str, ...], set[tuple[str, ...]]]:
-        """Path of the element with the articles, and the named elements to keep."""
+    def articles(self) -> tuple[list[tuple[str, ...]], set[tuple[str, ...]]]:
+        """Paths of elements with articles, the likeliest first, and the named elements to keep."""
         holders = self.holders()
-        return article_path(without_named(self.wrapper, holders)), holders
+        return article_paths(without_named(self.wrapper, holders)), holders
 
 
 def without_named(node: Node, holders: Collection[tuple[str, ...]], path: tuple[str, ...] = ()) -> Node:
@@ -303,24 +372,45 @@ def without_named(node: Node, holders: Collection[tuple[str, ...]], path: tuple[
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, article`` from ``host, html``.
+    """``host, wrapper, articles, fixed`` from ``host, html``.
 
-    ``article`` is the outcome of ``Template.article`` as JSON.  Each task
+    ``articles`` is the outcome of ``Template.articles`` as JSON, and
+    ``fixed`` has the numbers of texts that stand in the same slot on at
+    least FIXED_PAGES pages and FIXED_SHARE of all that have the slot.  Each task
     first merges its own pages of a host, so what is shuffled and merged
     further does not grow with a host's pages; the tasks' wrappers of a host
     are merged in two steps, the first one split by task.
     """
+    names = ["host", "slot", "text", "pages", "wrapper"]
+
+    def counted(seen: Counter[tuple[str, int, int]]) -> pa.RecordBatch:
+        hosts, slots, texts = zip(*seen) if seen else ((), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in (slots, texts, seen.values())),
+             pa.nulls(len(seen), pa.string())], names)
+
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Template] = {}
+        seen: Counter[tuple[str, int, int]] = Counter()
         for batch in batches:
+            if len(seen) > SEEN_TEXTS:
+                yield counted(seen)
+                seen.clear()
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                page = Template.of_page(read_page(html)[0])
+                tree, texts = read_page(html)
+                lines = page_lines(texts)
+                slots = {path: slot_of(path) for path, _ in lines}
+                seen.update({(host, slot, 0) for slot in slots.values()})
+                seen.update({(host, slots[path], slot_of(path, line)) for path, line in lines})
+                page = Template.of_page(tree)
                 if host in found:
                     found[host].add(page)
                 else:
                     found[host] = page
-        yield pa.RecordBatch.from_pydict({"host": pa.array(list(found), pa.string()),
-                                          "wrapper": pa.array([t.dumps() for t in found.values()], pa.string())})
+        yield counted(seen)
+        none = pa.nulls(len(found), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), none, none, none,
+                                          pa.array([t.dumps() for t in found.values()], pa.string())], names)
 
     def merged(rows: pd.DataFrame) -> Template:
         first, *others = map(Template.loads, rows["wrapper"])
@@ -333,14 +423,23 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     def finish(rows: pd.DataFrame) -> pd.DataFrame:
         template = merged(rows)
-        path, holders = template.article()
+        paths, holders = template.articles()
         return pd.DataFrame({"host": rows["host"][:1], "wrapper": [template.dumps()],
-                             "article": [json.dumps([path, sorted(holders)])]})
-
-    partial = pages.select("host", "html").mapInArrow(infer, "host string, wrapper string")
-    return (partial.withColumn("part", F.spark_partition_id() % 64)
+                             "articles": [json.dumps([paths, sorted(holders)])]})
+
+    partial = stored(pages.select("host", "html").mapInArrow(
+        infer, "host string, slot long, text long, pages long, wrapper string"), "page-templates")
+    seen = stored(partial.where("wrapper is null").groupBy("host", "slot", "text").agg(F.sum("pages").alias("pages"))
+                         .where(F.col("pages") >= FIXED_PAGES), "repeated-texts")
+    slots = seen.where("text = 0").select("host", "slot", F.col("pages").alias("all_pages"))
+    fixed = (seen.where("text != 0").join(slots, ["host", "slot"])
+                 .where(F.col("pages") >= FIXED_SHARE * F.col("all_pages"))
+                 .groupBy("host").agg(F.collect_list("text").alias("fixed")))
+    return (partial.where("wrapper is not null").select("host", "wrapper")
+                   .withColumn("part", F.spark_partition_id() % 64)
                    .groupBy("host", "part").applyInPandas(combine, "host string, wrapper string")
-                   .groupBy("host").applyInPandas(finish, "host string, wrapper string, article string"))
+                   .groupBy("host").applyInPandas(finish, "host string, wrapper string, articles string")
+                   .join(fixed, "host", "left"))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -350,7 +449,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     Menus, headers, footers, sidebars, notices, adverts, forms, reader
     comments, scripts and styles are left out; character references are
     decoded.  Elements that only their names mark as such stay if they hold
-    the article on the host's pages.  Pages without a URL share a wrapper.  A page that lacks the
+    the article on the host's pages.  Texts that most pages of a host
+    repeat in the same place are left out.  Pages without a URL share a wrapper.  A page that lacks the
     element in which its host keeps articles is judged by itself.  Null or
     empty HTML gives an empty text.
     """
@@ -362,16 +462,15 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for html, article in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                tree, texts = read_page(html)
-                path, holders = json.loads(article) if article else ((), ())
-                text = article_text(texts, tuple(path), set(map(tuple, holders)))
-                out.append(text or article_text(texts, *Template.of_page(tree).article()))
+            for html, articles, fixed in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                paths, holders = json.loads(articles) if articles else ((), ())
+                out.append(page_text(html, [tuple(p) for p in paths], set(map(tuple, holders)), set(fixed or ())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())],
                 ["id", "url", "text", "n_chars"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.join(wrappers.select("host", "article"), "host", "left").select("id", "url", "html", "article")
+    return (rows.join(wrappers.select("host", "articles", "fixed"), "host", "left")
+                .select("id", "url", "html", "articles", "fixed")
                 .mapInArrow(extract, f"id {kind}, url string, text string, n_chars long")
                 .withColumnRenamed("id", id_column))

@@ -213,6 +213,22 @@ def test_named_elements_around_the_article_stay(spark):
     assert {r["page_id"]: r["text"] for r in got} == {r[0]: "Title\n" + prose(70, 60) for r in rows}
 
 
+def test_template_texts_and_several_templates_of_a_host(spark):
+    def page(n, article):
+        notice = "<p>All rights reserved by the makers of this site.</p>"
+        menu = "<div>Start</div><div>Contact</div>"
+        if n % 3:
+            return f"<body>{menu}<article><p>{article}</p>{notice}</article></body>"
+        return f"<body>{menu}<article><p>Read {n}</p></article><div><p>{article}</p><p>{article[::-1]}</p>{notice}</div></body>"
+
+    rows = [(n, f"http://two.example/{n}", page(n, prose(80 + n, 50))) for n in range(24)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    for r in got:
+        article = prose(80 + r["page_id"], 50)
+        lines = r["text"].split("\n")
+        assert [x for x in lines if not x.startswith("Read ")] == ([article] if r["page_id"] % 3 else [article, article[::-1]])
+
+
 def test_pages_without_html_or_url(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "http://a.b/", ""), (3, "no url", "<article>x</article>"),
                                    (4, "http://a.b/", "plain &lt;text")], "page_id long, url string, html string")
