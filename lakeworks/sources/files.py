@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeworks.session import job_folder
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A directory of CSV files with a header row.
@@ -164,3 +166,11 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     out = spark.read.schema(df.schema).parquet(path)
     out.createOrReplaceTempView(name)
     return out
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared working folder and read it back, so that
+    later steps and retried tasks read the same rows instead of repeating the work."""
+    path = f"{job_folder(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
