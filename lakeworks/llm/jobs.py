@@ -14,9 +14,12 @@ from lakeworks.llm.main_text import extract_main_text
 from lakeworks.llm.packing import pack_documents
 from lakeworks.llm.quality import quality_scores
 from lakeworks.llm.repeats import remove_repeats
+from lakeworks.llm.search import rank_documents
+from lakeworks.llm.sharding import assign_shards, even_tree, with_new_shard
 from lakeworks.llm.simhash import near_duplicates
 from lakeworks.llm.toxicity import toxicity_scores
 from lakeworks.llm.urls import UrlRule, filter_urls
+from lakeworks.llm.vector_codes import compress_vectors
 from lakeworks.sources.tables import read_table
 
 
@@ -93,3 +96,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight entry numbers, with what that loses."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document among 24, and with one more."""
+    tree = even_tree(24)
+    return assign_shards(read_table(spark, tables_dir, "documents"), tree, with_new_shard(tree))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
