@@ -58,6 +58,15 @@ def _grouped(keys: np.ndarray, rows: np.ndarray, part: np.ndarray) -> Iterator[t
         yield int(keys[chosen[0]]), (rows[chosen], part[chosen])
 
 
+def _together(held) -> Iterator[tuple[int, Members]]:
+    """Each owner's members as one block instead of one from every place they came from."""
+    blocks: dict[int, list[Members]] = {}
+    for owner, members in held:
+        blocks.setdefault(owner, []).append(members)
+    for owner in list(blocks):
+        yield owner, tuple(map(np.concatenate, zip(*blocks.pop(owner))))
+
+
 class _Owners:
     """Numbers of the owners, and the rounds' work on the members they hold."""
 
@@ -84,7 +93,7 @@ class _Owners:
 
     def reassign(self, held, codebooks: np.ndarray) -> Iterator[tuple[bool, tuple[int, Members]]]:
         """Split each owner's members into those that stay and those that another entry takes."""
-        for owner, (rows, part) in held:
+        for owner, (rows, part) in _together(held):
             position, home = self.home(owner)
             entry, _ = _nearest(part.astype(np.int64), codebooks[position])
             for target, members in _grouped(self.of(position, entry, rows), rows, part):
@@ -99,7 +108,7 @@ class _Owners:
         yield from totals.items()
 
     def results(self, held, codebooks: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
-        for owner, (rows, part) in held:
+        for owner, (rows, part) in _together(held):
             position, entry = self.home(owner)
             error = ((part.astype(np.int64) - codebooks[position][entry]) ** 2).sum(1)
             yield position, entry, rows.tobytes(), error.tobytes()
