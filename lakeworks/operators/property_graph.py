@@ -7,10 +7,12 @@ label and type filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.merge import merge_upsert
+from lakeworks.sources.files import write_parquet
+from lakeworks.sources.versions import latest_per_key
 
 
 def load_nodes(nodes: DataFrame | None, df: DataFrame, label: str, key: str,
@@ -46,6 +48,47 @@ def order_graph(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, placed.unionByName(contains)
 
 
+STORED_NODES = "label string, node_id string, status string, amount_cents long, dt string"
+STORED_ORDERS = "order_id string, customer_id string, items array<string>, dt string"
+
+
+def load_order_days(orders: DataFrame, target: str) -> None:
+    """Load days of order rows (column ``dt``) into the graph stored at ``target``.
+
+    Every day keeps the nodes that its rows name and, for each of its orders,
+    the order's relationships as one set, in partitions of its own.  A load
+    therefore costs what the day costs, and a repeated one replaces only the
+    day's own rows.  Of an order's rows in a day the newest gives its values
+    and relationships; customers and products of all rows become nodes.
+    """
+    newest = latest_per_key(orders, ["dt", "order_id"], ["updated_at", "amount_cents", "status", "customer_id", "placed_at", "items"],
+                            ["customer_id", "status", "amount_cents", "items"])
+    nodes = newest.select("dt", F.lit("Order").alias("label"), F.col("order_id").alias("node_id"), "status", "amount_cents")
+    customers = orders.select("dt", F.lit("Customer").alias("label"), F.col("customer_id").alias("node_id"))
+    products = orders.select("dt", F.lit("Product").alias("label"), F.explode("items").alias("node_id"))
+    others = customers.unionByName(products).where("node_id is not null").distinct()
+    write_parquet(nodes.unionByName(others, allowMissingColumns=True), f"{target}/nodes", ["dt"], only_present=True)
+    write_parquet(newest.select("order_id", "customer_id", "items", "dt"), f"{target}/orders", ["dt"], only_present=True)
+
+
+def stored_nodes(spark: SparkSession, target: str) -> DataFrame:
+    """``node_type, node_id, status, amount_cents, first_dt, last_dt``: every node
+    with the values of the last day that names it, and its first and last day."""
+    rows = spark.read.schema(STORED_NODES).parquet(f"{target}/nodes")
+    return (rows.groupBy(F.col("label").alias("node_type"), "node_id")
+                .agg(F.max_by(F.struct("status", "amount_cents"), "dt").alias("last"),
+                     F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+                .select("node_type", "node_id", "last.status", "last.amount_cents", "first_dt", "last_dt"))
+
+
+def stored_relationships(spark: SparkSession, target: str) -> DataFrame:
+    """The relationships of every order as of the last day that loaded it."""
+    rows = spark.read.schema(STORED_ORDERS).parquet(f"{target}/orders")
+    newest = latest_per_key(rows, ["order_id"], ["dt"]).withColumns({
+        "status": F.lit(None).cast("string"), "amount_cents": F.lit(None).cast("long")})
+    return order_graph(newest)[1]
+
+
 def orders_with_customers(nodes: DataFrame, rels: DataFrame) -> DataFrame:
     """One typed hop, Order PLACED_BY Customer."""
     orders = nodes.where(F.col("label") == "Order").select(

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeworks.functions.columns import cents_to_usd, is_blank_id, ts_lit
 from lakeworks.operators import orders as ops
@@ -33,6 +34,21 @@ def orders_batch_load(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     return spark.read.schema(LOADED_ORDERS).parquet(target)
 
 
+LANDED_ORDERS = StructType([f for f in ORDER_EXTRACTS.fields if f.name != "items"])
+
+
+def landed_orders_load(spark: SparkSession, landing_dir: str, now=DEFAULT_NOW, target: str | None = None) -> DataFrame:
+    """Load a landing folder of raw order CSV files: drop rows without an order
+    id, add dollars and processing time, and replace the whole table.
+
+    Fields come back exactly as landed, and empty ones as null."""
+    target = target or job_folder(spark, "landed_orders_load")
+    landed = files.read_csv(spark, landing_dir, LANDED_ORDERS)
+    written = files.replace_table(ops.clean_orders(landed, now), target)
+    log.info("landed_orders_load wrote %d rows to %s", written, target)
+    return spark.read.schema(extend(LANDED_ORDERS, ("amount_usd", DOUBLE), ("processed_at", TIMESTAMP))).parquet(target)
+
+
 def merge_extract_days(spark: SparkSession, extracts: DataFrame, target: str, now=DEFAULT_NOW,
                        days: list[str] | None = None) -> int:
     """Merge extract days into the versioned orders table at ``target``.

@@ -39,10 +39,12 @@ def cdc_orders_sync(spark: SparkSession, tables_dir: str, target: str | None = N
 def cdc_orders_hard_delete_sync(spark: SparkSession, tables_dir: str, target: str | None = None,
                                 trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Change-topic sync in which a delete removes the order row."""
+    """Change-topic sync in which a delete removes the order row and its stored data."""
     work = _folder(spark, "cdc_orders_hard_delete_sync", target)
     stream = stream_table(spark, tables_dir, "order_changes", max_files_per_trigger)
-    jobs.stream_apply_changes(stream, f"{work}/table", f"{work}/_checkpoint", trigger)
+    query = jobs.stream_apply_changes(stream, f"{work}/table", f"{work}/_checkpoint", trigger, deletes="hard")
+    if query.lastProgress and query.lastProgress["batchId"] > 0:  # deletes may concern orders of earlier batches
+        jobs.remove_deleted_orders(spark, f"{work}/table")
     return jobs.read_synced_orders(spark, f"{work}/table", "hard")
 
 

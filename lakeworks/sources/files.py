@@ -16,15 +16,31 @@ from pyspark.sql.types import StructType
 from lakeworks.session import job_folder
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A directory of CSV files with a header row.
+# CSV in which every value comes back as it was written: quotes are doubled,
+# backslashes mean nothing, and quoted values may hold line ends and outer spaces.
+EXACT_CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-    With no schema the types are inferred, which costs an extra pass over
-    the files; jobs that run every day should pass one.
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All CSV files with a header line under the folder ``path``, however deep.
+
+    Empty fields are null.  As quoted values may hold line ends, a file is
+    read by one task; land large extracts as several files.
     """
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    rows = spark.read.options(**EXACT_CSV, multiLine=True, recursiveFileLookup=True).schema(schema).csv(path)
+    return rows.select(*(F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string"
+                         else F.col(f.name) for f in rows.schema.fields))
+
+
+def write_csv(df: DataFrame, path: str, folder_by: str) -> int:
+    """Write ``df`` as CSV files with a header line, a folder for each value of
+    the column ``folder_by``, which stays in the files; null and empty text
+    give an empty field.  Returns the rows written."""
+    rows = df.withColumn("_folder", F.col(folder_by))
+    observed, obs = _observed(rebalanced(rows, ["_folder"]))
+    observed.write.mode("overwrite").options(**EXACT_CSV, nullValue="", emptyValue="").partitionBy("_folder").csv(path)
+    return _rows(obs)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.sources.versions import latest_per_key
-from lakeworks.streaming.runtime import BATCH_ID, batch_slices, start
+from lakeworks.streaming.runtime import batch_slices, index_last_slice, start
 
 
 def stream_dedup_entities(keyed: DataFrame, target: str, checkpoint: str, horizon: str = "1 hour",
@@ -17,22 +17,23 @@ def stream_dedup_entities(keyed: DataFrame, target: str, checkpoint: str, horizo
     broker time has passed since its last written record.
 
     A micro-batch contributes at most its earliest-offset record per key.
-    The state is the output itself: of the earlier slices only rows within
-    the horizon of the batch's times, or later, are read.  Records may lag
-    by any time; one that is older than its key's last output is dropped.
+    Records may lag by any time; one that is older than its key's last
+    output is dropped.  Each key's last output is held in an index beside
+    the table, so a batch does not look through the earlier slices.
     """
     columns = keyed.columns
     span = F.expr(f"INTERVAL {horizon}")
 
+    def last_outputs(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.max(time_column).alias(time_column))
+
     def first_sightings(batch: DataFrame, batch_id: int) -> DataFrame:
         first = latest_per_key(batch, [key], [-F.col("offset")]).select(*columns)
-        oldest = batch.agg(F.min(time_column).alias("t"), F.min(F.col(time_column) - span).alias("from")).first()
-        if batch_id == 0 or oldest["t"] is None:
+        outputs = index_last_slice(target, "_last", batch_id, batch.sparkSession, last_outputs, last_outputs)
+        oldest = batch.agg(F.min(F.col(time_column) - span).alias("from")).first()["from"]
+        if outputs is None or oldest is None:
             return first
-        recent = (batch.sparkSession.read.schema(f"{key} string, {time_column} timestamp, {BATCH_ID} long")
-                  .option("basePath", target).parquet(target)
-                  .where((F.col(BATCH_ID) < batch_id) & (F.col(time_column) >= F.lit(oldest["from"])))
-                  .groupBy(key).agg(F.max(time_column).alias("_last")))
+        recent = last_outputs(outputs.where(F.col(time_column) >= F.lit(oldest))).withColumnRenamed(time_column, "_last")
         return (first.join(recent, key, "left")
                      .where(F.col("_last").isNull() | (F.col(time_column) > F.col("_last") + span))
                      .select(*columns))

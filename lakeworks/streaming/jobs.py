@@ -1,11 +1,11 @@
 """Stream operators: change sync, upserts, appends, windows, lambda layers
 and online features.
 
-Jobs whose target is a keyed table write each micro-batch's reduced rows to
-a batch slice and merge the slices by key when the table is read.  Every
-reduction is "newest by offset", which is associative, so the table is the
-same however the records were split into batches, and a replayed batch
-overwrites its own slice.
+Jobs whose target is a keyed table add each micro-batch's reduced rows as a
+slice; slices are merged by key in levels, and all of them when the table is
+read.  Every reduction is "newest by offset", which is associative, so the
+table is the same however the records were split into batches, and a
+replayed batch overwrites its own slice.
 """
 
 from __future__ import annotations
@@ -21,41 +21,66 @@ from lakeworks.operators import cdc, events
 from lakeworks.operators.orders import clean_orders
 from lakeworks.sources import files
 from lakeworks.sources.versions import latest_per_key
-from lakeworks.streaming.runtime import batch_slices, new_offsets, read_slices, start
+from lakeworks.streaming import slices
+from lakeworks.streaming.runtime import BATCH_ID, batch_slices, merged_slices, new_offsets, start
 
 # ---------------------------------------------------------------- change sync
 
 
-def stream_apply_changes(stream: DataFrame, target: str, checkpoint: str,
-                         trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+def _merge_changes(deletes: str):
+    """Fold change states; with ``hard`` deletes a deleted order keeps its id and offset only."""
+    def merge(state: DataFrame) -> DataFrame:
+        folded = cdc.fold_change_state(state)
+        return folded if deletes == "soft" else folded.withColumn("up", F.when(~F.col("last.is_delete"), F.col("up")))
+    return merge
+
+
+def stream_apply_changes(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                         wait: bool = True, deletes: str = "soft") -> StreamingQuery:
     """Keep an orders table in step with a change topic.
 
     Each trigger parses its records, drops tombstones and null keys, and
     folds them per order id into the newest upsert and the newest delete
-    offset; the folded rows are written as the batch's slice of ``target``.
+    offset; the folded rows are added to ``target``.  With ``hard`` deletes a
+    deleted order's data leaves the disk as slices are merged, and at once
+    with ``remove_deleted_orders``.
     """
+    merge = _merge_changes(deletes)
+
     def reduce(batch: DataFrame, batch_id: int) -> DataFrame:
         changes = cdc.parse_changes(batch.where(F.col("value").isNotNull())).where(
             F.col("order_id").isNotNull())
-        return cdc.fold_change_state(cdc.change_state(changes))
+        return merge(cdc.change_state(changes))
 
-    writer = stream.writeStream.foreachBatch(batch_slices(target, reduce))
+    writer = stream.writeStream.foreachBatch(merged_slices(target, reduce, merge))
     return start(writer, checkpoint, trigger, wait)
 
 
 def read_synced_orders(spark: SparkSession, target: str, deletes: str = "soft") -> DataFrame:
-    """The synced orders table: batch slices folded once more by order id.
+    """The synced orders table.
 
     ``soft`` keeps deleted orders with status ``deleted``; ``hard`` drops
     orders whose newest record is a delete.
     """
-    folded = cdc.fold_change_state(read_slices(spark, target).drop("batch_id"))
+    folded = slices.read_merged(spark, target, _merge_changes(deletes))
     return cdc.soft_deleted_rows(folded) if deletes == "soft" else cdc.hard_deleted_rows(folded)
 
 
+def remove_deleted_orders(spark: SparkSession, target: str) -> None:
+    """Rewrite a table synced with ``hard`` deletes without the data of deleted
+    orders.  Only ids and offsets of deletes stay, so that a late copy of an
+    older record does not bring an order back.  The stream must be stopped."""
+    slices.rewrite(spark, target, _merge_changes("hard"))
+
+
 # ------------------------------------------------------------ keyed upserts
 
 
+def _newest(keys: list[str], order_by: str):
+    """Merge of keyed rows: the greatest ``order_by`` wins, then the later batch."""
+    return lambda rows: latest_per_key(rows, keys, [order_by, BATCH_ID]).select(*rows.columns)
+
+
 def stream_upsert(stream: DataFrame, target: str, checkpoint: str, keys: list[str],
                   order_by: str = "offset", stamp: str | None = "ingested_at",
                   trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
@@ -65,19 +90,20 @@ def stream_upsert(stream: DataFrame, target: str, checkpoint: str, keys: list[st
     and stamped with the batch's processing time; the first batch creates
     the table.
     """
+    merge = _newest(keys, order_by)
+
     def reduce(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch
+        rows = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
         if stamp:
             rows = rows.withColumn(stamp, F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp"))
-        return latest_per_key(rows, keys, [order_by]).select(*rows.columns)
+        return merge(rows)
 
-    writer = stream.writeStream.foreachBatch(batch_slices(target, reduce))
+    writer = stream.writeStream.foreachBatch(merged_slices(target, reduce, merge))
     return start(writer, checkpoint, trigger, wait)
 
 
 def read_upserted(spark: SparkSession, target: str, keys: list[str], order_by: str = "offset") -> DataFrame:
-    rows = read_slices(spark, target)
-    return latest_per_key(rows, keys, [order_by, "batch_id"]).drop("batch_id")
+    return slices.read_merged(spark, target, _newest(keys, order_by)).drop(BATCH_ID)
 
 
 # ------------------------------------------------------------------ appends
@@ -199,14 +225,13 @@ def stream_online_features(stream: DataFrame, target: str, checkpoint: str,
         newest = latest_per_key(rows, ["order_id"], ["offset"])
         return newest.select(
             F.concat(F.lit(f"feature:{view}:"), F.col("order_id")).alias("feature_key"),
-            "order_id", "amount_usd", expires.alias("expires_at"), "offset")
+            "order_id", "amount_usd", expires.alias("expires_at"), "offset", F.lit(batch_id).cast("long").alias(BATCH_ID))
 
-    writer = stream.writeStream.foreachBatch(batch_slices(target, reduce))
+    writer = stream.writeStream.foreachBatch(merged_slices(target, reduce, _newest(["feature_key"], "offset")))
     return start(writer, checkpoint, trigger, wait)
 
 
 def read_online_features(spark: SparkSession, target: str) -> DataFrame:
-    rows = read_slices(spark, target)
-    return latest_per_key(rows, ["feature_key"], ["offset", "batch_id"]).select(
+    return slices.read_merged(spark, target, _newest(["feature_key"], "offset")).select(
         "feature_key", "order_id", "amount_usd", "expires_at")
 

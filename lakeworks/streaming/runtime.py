@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeworks.sources.files import write_parquet
 from lakeworks.sources.schema import LONG, extend
+from lakeworks.streaming import slices
 
 BATCH_ID = "batch_id"
 
@@ -42,24 +43,51 @@ def read_topic_stream(spark: SparkSession, source: str, topics: list[str] | str,
     return reader.parquet(source)
 
 
+def _offset_sets(rows: DataFrame) -> DataFrame:
+    """Offsets as bitmaps, one for each block of 32,768 offsets."""
+    return rows.groupBy(F.bitmap_bucket_number("offset").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("bits"))
+
+
+def _merge_offset_sets(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits")).sort("block")
+
+
+def index_last_slice(path: str, index: str, batch_id: int, spark: SparkSession, entries: Callable[[DataFrame], DataFrame],
+                     merge: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """Bring the index of an append table up to the batch before ``batch_id`` and read it.
+
+    The index gets the entries of one slice at a time, when the slice's
+    batch is sure to be complete, so a replayed batch never finds its own
+    rows in it.  Null for the first batch.
+    """
+    if batch_id == 0:
+        return None
+    last = spark.read.parquet(f"{path.rstrip('/')}/{BATCH_ID}={int(batch_id) - 1}")
+    slices.add_slice(entries(last), f"{path.rstrip('/')}/{index}", int(batch_id) - 1, merge)
+    return slices.read_merged(spark, f"{path.rstrip('/')}/{index}", lambda rows: rows)
+
+
 def new_offsets(batch: DataFrame, batch_id: int, stored_path: str) -> DataFrame:
     """The records of a micro-batch that no earlier batch has stored.
 
-    One record of each offset is kept, and offsets found in earlier slices
-    at ``stored_path`` are left out.  Only slices' offsets between the
-    batch's smallest and largest are read, so sources may lag by any time
-    without losing records or keeping state.
+    One record of each offset is kept.  The offsets already stored are held
+    as bitmaps beside the table, and only the blocks between the batch's
+    smallest and largest offset are read, so sources may lag by any time and
+    a batch costs the same however many came before.
     """
     rows = batch.dropDuplicates(["offset"])
-    if batch_id == 0:
+    stored = index_last_slice(stored_path, "_offsets", batch_id, batch.sparkSession, _offset_sets, _merge_offset_sets)
+    if stored is None:
         return rows
-    span = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+    block, place = F.bitmap_bucket_number("offset"), F.bitmap_bit_position("offset")
+    span = batch.agg(F.min(block).alias("low"), F.max(block).alias("high")).first()
     if span["low"] is None:
         return rows
-    stored = (batch.sparkSession.read.schema("offset long, batch_id long").option("basePath", stored_path)
-              .parquet(stored_path)
-              .where((F.col(BATCH_ID) < batch_id) & F.col("offset").between(span["low"], span["high"])))
-    return rows.join(stored.select("offset"), "offset", "left_anti").select(*batch.columns)
+    stored = _merge_offset_sets(stored.where(F.col("block").between(span["low"], span["high"])))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.col("bits").isNotNull() & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return rows.withColumn("block", block).join(stored, "block", "left").where(~known).select(*batch.columns)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
@@ -84,6 +112,13 @@ def batch_slices(path: str, transform: Callable[[DataFrame, int], DataFrame]):
     return write
 
 
+def merged_slices(path: str, transform: Callable[[DataFrame, int], DataFrame], merge: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that adds each micro-batch to a table of merged slices."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        slices.add_slice(transform(batch, batch_id), path, int(batch_id), merge)
+    return write
+
+
 def read_slices(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batch slices written by ``batch_slices``, with their ``batch_id``."""
     reader = spark.read.option("basePath", path)

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["order_extracts", "crm_customers", "order_changes", "order_events", "source_records",
-          "kg_triples", "edge_lines", "feature_requests", "nation"]
+          "kg_triples", "edge_lines", "feature_requests", "nation", "match_reviews"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
