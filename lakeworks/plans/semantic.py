@@ -24,6 +24,7 @@ from lakeworks.sources.versions import latest_per_key
 from lakeworks.streaming import jobs
 from lakeworks.streaming.dedup import stream_dedup_entities
 from lakeworks.streaming.enrich import stream_enrich_changes
+from lakeworks.streaming.groups import read_groups, stream_groups
 from lakeworks.streaming.runtime import read_slices
 
 log = logging.getLogger(__name__)
@@ -136,6 +137,27 @@ def semantic_triple_load(spark: SparkSession, tables_dir: str, ontology: str = D
     return spark.read.parquet(work).select(*FACT, "source", "ingested_at").distinct()
 
 
+def semantic_graph_sync(spark: SparkSession, tables_dir: str, ontology: str = DEFAULT_ONTOLOGY,
+                        base_iri: str = DEFAULT_BASE_IRI, target: str | None = None, trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the graph's facts in step with the source systems.
+
+    A fact holds as long as the newest image of any source record states it;
+    updates and deletes withdraw the facts that no other record states."""
+    def stated(images: DataFrame) -> DataFrame:
+        rows = entities.enrich_entities(images, DEFAULT_RULES, base_iri)
+        record = F.struct(F.col("_source_topic").alias("topic"), F.col("_kafka_key").alias("key"), "offset")
+        return triples.record_triples(rows, ontology, source=record).select("source.*", *FACT)
+
+    def sources(members: DataFrame) -> DataFrame:
+        return members.groupBy(*FACT).agg(F.array_sort(F.collect_set(topic_system(F.col("topic")))).alias("sources"))
+
+    work = target or job_folder(spark, "semantic_graph_sync")
+    stream_groups(stream_table(spark, tables_dir, "source_records", max_files_per_trigger), f"{work}/table",
+                  f"{work}/_checkpoint", FACT, stated, sources, trigger)
+    return read_groups(spark, f"{work}/table", FACT).select(*FACT, "sources")
+
+
 TRIPLE_ORDER_COLUMNS = ["order_id", "customer_id", "status", "amount_cents", "placed_at"]
 
 
