@@ -34,6 +34,7 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr
 ul""".split())
+HEADING = re.compile("h[1-6]")
 CELLS = {"td", "th", "br"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed", "track"}
 ARTICLE = {"article", "main"}
@@ -292,11 +293,26 @@ def slot_of(path: tuple[str, ...], line: str = "") -> int:
     return xxhash.xxh64_intdigest("\n".join((*path, "", line)).encode("utf-8", "surrogatepass")) >> 1
 
 
+def without_template_ends(lines: list[Line], changing: Collection[Line]) -> list[Line]:
+    """``lines`` without template texts before the first and after the last one that
+    changes from page to page.  What stands between them is part of the
+    article, such as headings that all articles share, and so are headings
+    right before it."""
+    places = [at for at, line in enumerate(lines) if line in changing]
+    if not places:
+        return []
+    first = places[0]
+    while first and HEADING.fullmatch(lines[first - 1][0][-1].split(".")[0] if lines[first - 1][0] else ""):
+        first -= 1
+    return lines[first:places[-1] + 1]
+
+
 def page_text(html: str, paths: list[tuple[str, ...]], holders: set[tuple[str, ...]], fixed: Collection[int]) -> str:
     """The article of a page whose host keeps articles under one of ``paths``.
 
-    Texts in ``fixed`` belong to the template.  A page with hardly any other
-    text is a copy of other pages, and keeps them.  The first path counts
+    Texts in ``fixed`` belong to the template, and are left out at both ends
+    of the article.  A page with hardly any other text is a copy of other
+    pages, and keeps them.  The first path counts
     that has more than a minor part of what the best one has.
     """
     tree, texts = read_page(html)
@@ -308,14 +324,15 @@ def page_text(html: str, paths: list[tuple[str, ...]], holders: set[tuple[str, .
     def choose(paths: list[tuple[str, ...]], holders: set[tuple[str, ...]]) -> tuple[str, bool]:
         lines = without_left_out(every, holders)
         changing = [x for x in lines if slot_of(*x) not in fixed] if fixed else lines
-        if size(changing) >= MINOR * size(lines):
-            lines = changing
-        sizes = [size(lines, path) for path in paths]
+        if size(changing) < MINOR * size(lines):
+            changing = lines
+        sizes = [size(changing, path) for path in paths]
         best = max(sizes, default=0)
         if not best:
             return "", False
         path = next(p for p, n in zip(paths, sizes) if n >= MINOR * best)
-        return "\n".join(x for own, x in lines if own[:len(path)] == path), best >= MINOR * size(lines)
+        own = without_template_ends([x for x in lines if x[0][:len(path)] == path], set(changing))
+        return "\n".join(line for _, line in own), best >= MINOR * size(changing)
 
     text, fits = choose(paths, holders)
     return text if fits or not every else choose(*Template.of_page(tree).articles())[0] or text
@@ -450,9 +467,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     comments, scripts and styles are left out; character references are
     decoded.  Elements that only their names mark as such stay if they hold
     the article on the host's pages.  Texts that most pages of a host
-    repeat in the same place are left out.  Pages without a URL share a wrapper.  A page that lacks the
+    repeat in the same place are left out before and after the article, not
+    within it.  Pages without a URL share a wrapper.  A page that lacks the
     element in which its host keeps articles is judged by itself.  Null or
-    empty HTML gives an empty text.
+    empty HTML gives an empty text, and an empty table an empty result;
+    repeated rows are repeated, and other columns are not read.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
                         host_and_path(F.col(url_column))[0].alias("host"),
