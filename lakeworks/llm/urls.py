@@ -18,17 +18,22 @@ GRAM_BYTES = (3, 4, 5)
 BUCKETS_LOG2 = 14
 
 # Labelled URLs to train on, all invented: site names and paths that are
-# typical of pages to leave out of a text corpus, and of ordinary pages.
+# typical of pages to leave out of a text corpus (medicines, gambling, adult
+# sites, loans, prizes, copies of brands and software, link trade), and of
+# ordinary pages in several languages.
 UNWANTED = """
-cheap-pills.test/en/1 buy-pills.test/order online-pharmacy.test/viagra pharma-discount.test/pills
-casino-win.test/en/2 best-casino.test/slots online-casino.test/bonus lucky-slots.test/jackpot poker-bonus.test/play
-free-bets.test/en/3 sports-bets.test/odds betting-tips.test/win bet-now.test/bonus
-spam-farm.test/en/4 link-farm.test/links seo-links.test/buy spam-mail.test/list
-ads-track.test/en/5 ad-server.test/click tracking-ads.test/pixel banner-ads.test/show popup-ads.test/go
-adult-cams.test/live xxx-videos.test/hot sex-chat.test/join porn-tube.test/watch
-fast-loans.test/apply payday-loans.test/cash easy-money.test/win free-money.test/claim crypto-profit.test/double
-free-iphone.test/prize winner-prize.test/claim replica-watches.test/cheap cheap-shoes.test/sale download-crack.test/keygen
-torrent-movies.test/free warez-crack.test/serial weight-loss-pills.test/buy miracle-diet.test/cheap
+buy-viagra-online.test/order online-pharmacy.test/viagra pharma-discount.test/tablets generic-meds-store.test/cialis
+rx-drugstore.test/no-prescription miracle-diet.test/buy weight-loss-secret.test/order slimming-tea-offer.test/now
+best-slots.test/jackpot lucky-roulette.test/bonus poker-bonus.test/play vegas-jackpots.test/register bingo-bonus-club.test/join
+sports-betting-tips.test/odds bet-now.test/signup livescore-betting.test/predictions tragamonedas-gratis.test/bono wetten-bonus.test/jetzt
+adult-cams.test/live xxx-videos.test/hot sex-chat.test/join porn-tube.test/watch escort-girls.test/city nude-webcams.test/free
+fast-loans.test/apply payday-loans.test/cash easy-money.test/earn get-rich-quick.test/system crypto-profit.test/double
+bitcoin-doubler.test/invest forex-signals-vip.test/join prestamos-rapidos.test/dinero kredit-sofort.test/antrag
+free-iphone.test/prize winner-prize.test/claim gift-card-generator.test/free lottery-winner.test/claim survey-rewards.test/win
+replica-watches.test/sale fake-designer-bags.test/outlet discount-sneakers-outlet.test/sale luxury-replica.test/shop
+download-crack.test/keygen torrent-movies.test/free warez-serials.test/download free-mp3-download.test/songs apk-mod-hack.test/unlimited
+seo-backlinks.test/buy buy-followers.test/cheap bulk-email-lists.test/order link-exchange-directory.test/submit doorway-pages.test/keywords
+popup-network.test/go click-redirect.test/out banner-exchange.test/show affiliate-offers.test/landing
 """.split()
 ORDINARY = """
 news.test/en/1 daily-herald.test/politics city-library.test/books university.test/research/paper museum.test/exhibits
@@ -38,6 +43,11 @@ hospital.test/contact council.test/minutes parliament.test/debates encyclopedia.
 theatre.test/season orchestra.test/concert blog.theory.test/en/44?page=2 photography.test/es/5 journal.test/volume/3
 language.test/grammar mathematics.test/proof birds.test/atlas cooking.test/bread railway.test/timetable
 garden.test/plants tennis.test/results architecture.test/bridges poetry.test/en/9 local-news.test/en/77
+diario-local.test/deportes la-gaceta.test/cultura periodico.test/economia biblioteca.test/libros universidad.test/facultad
+zeitung.test/wirtschaft stadtarchiv.test/geschichte wetterdienst.test/heute volkshochschule.test/kurse tageblatt.test/sport
+journal-regional.test/actualites bibliotheque.test/livres musee.test/collections mairie.test/services gazette.test/monde
+health-ministry.test/vaccines central-bank.test/statistics chess-club.test/games football-league.test/table women-in-science.test/people
+open-source.test/download/manual film-institute.test/reviews public-radio.test/live bookshop.test/poetry farmers-market.test/prices
 """.split()
 
 
@@ -116,7 +126,8 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], labelled: pd.DataFrame |
     Of the rules that fit a URL the longest one (host and path together)
     decides.  Where none fits, the model blocks URLs that score
     ``threshold`` or more.  Null URLs and URLs without ``://`` have an
-    empty host and path, fit no rule and score 0.
+    empty host and path, fit no rule and score 0.  Repeated rows get the
+    same verdict, and an empty table gives an empty result.
     """
     host, path = host_and_path(F.col(url_column))
     parts = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))

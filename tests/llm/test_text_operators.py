@@ -229,12 +229,40 @@ def test_template_texts_and_several_templates_of_a_host(spark):
         assert [x for x in lines if not x.startswith("Read ")] == ([article] if r["page_id"] % 3 else [article, article[::-1]])
 
 
+@pytest.mark.parametrize("count", [2, 3, 20])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headings_that_all_articles_share_stay(spark, count, tag):
+    menu = "<div>Start</div>" if count > 2 else ""  # two pages are too few to know an unnamed menu
+
+    def page(n):
+        return (f"<body><nav>Menu</nav>{menu}<{tag}><h1>Recipe</h1><p>{prose(200 + n, 40)}</p><h2>Ingredients</h2>"
+                f"<ul><li>Salt</li><li>{prose(300 + n, 5)}</li></ul><h2>Method</h2><p>{prose(400 + n, 40)}</p></{tag}>"
+                "<footer>Imprint</footer></body>")
+
+    rows = [(n, f"http://cook.example/{n}", page(n), "kept") for n in range(count)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        n: "\n".join(["Recipe", prose(200 + n, 40), "Ingredients", "Salt", prose(300 + n, 5), "Method", prose(400 + n, 40)])
+        for n in range(count)}
+
+
 def test_pages_without_html_or_url(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "http://a.b/", ""), (3, "no url", "<article>x</article>"),
                                    (4, "http://a.b/", "plain &lt;text")], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {1: "", 2: "", 3: "x", 4: "plain <text"}
 
 
+def test_url_model_judges_hosts_it_has_not_seen(spark):
+    """The model's training list has none of these hosts."""
+    unwanted = ("viagra-express.com best-online-poker.com hot-xxx-cams.com free-porn-movies.net instant-payday-loan.com casino-royal-bonus.com "
+                "replica-rolex-shop.com keygen-download.net buy-backlinks-seo.net lottery-prize-claim.com").split()
+    ordinary = ("elpais.com lemonde.fr spiegel.de bbc.co.uk nature.com wikipedia.org nytimes.com stanford.edu python.org who.int").split()
+    pages = spark.createDataFrame([(h, f"https://{h}/") for h in unwanted + ordinary], "page_id string, url string")
+    blocked = {r["page_id"] for r in filter_urls(pages, []).where("verdict = 'block'").collect()}
+    assert len(blocked & set(unwanted)) >= 8 and not blocked & set(ordinary)
+    assert filter_urls(pages.limit(0), []).collect() == []
+
+
 def test_url_rules(spark):
     rules = [UrlRule("allow", "org", "/"), UrlRule("block", "a.org", "/x")]
     urls = ["http://b.A.org/x/1?q", "http://a.org/y#t", "http://xorg/x", None, "a.org/x", "http://a.org",
