@@ -22,21 +22,25 @@ from lakeworks.llm.toxicity import toxicity_scores
 from lakeworks.sources.tables import read_table
 
 
+# Name of the added key column; documents may not have a column of this name.
+KEY = "_document_key"
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``: id and digest of the text, ordered by id."""
+    """``docs`` with a key: id and digest of the text, ordered by id."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    return docs.withColumn("row_key", F.struct("doc_id", F.unhex(digest).alias("digest")))
+    return docs.withColumn(KEY, F.struct("doc_id", F.unhex(digest).alias("digest")))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs``, which have keys, without the keys of ``rejected``, and without the key column."""
-    return docs.join(rejected.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
+    return docs.join(rejected.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, taught by all labels, calls toxic."""
     docs = _keyed(docs)
-    scores = toxicity_scores(docs, read_table(spark, tables_dir, "labels"), key_column="row_key")
+    scores = toxicity_scores(docs, read_table(spark, tables_dir, "labels"), key_column=KEY)
     return _without(docs, scores.where("predicted = 1"))
 
 
@@ -49,24 +53,24 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """
     key = F.struct("doc_id", F.unhex("text_sha256").alias("digest"))
     copies = (exact_duplicates(docs).where("not kept")
-              .select(key.alias("row_key"), F.expr("doc_id <=> keep_id").alias("loaded_again")).distinct())
+              .select(key.alias(KEY), F.expr("doc_id <=> keep_id").alias("loaded_again")).distinct())
     copies = stored(copies, "copied-texts")
     docs = _keyed(docs)
-    again = docs.join(copies.where("loaded_again"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return _without(docs, copies).unionByName(again.drop("row_key"))
+    again = docs.join(copies.where("loaded_again"), KEY, "left_semi").dropDuplicates([KEY])
+    return _without(docs, copies).unionByName(again.drop(KEY))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
     docs = _keyed(docs)
-    groups = near_duplicates(docs, id_column="row_key", shingle_words=3, distance=2)
-    return _without(docs, groups.where("row_key != component_id"))
+    groups = near_duplicates(docs, id_column=KEY, shingle_words=3, distance=2)
+    return _without(docs, groups.where(F.col(KEY) != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that contain a passage of the benchmark."""
     docs = _keyed(docs)
-    return _without(docs, find_passages(docs, read_table(spark, tables_dir, "benchmark"), id_column="row_key"))
+    return _without(docs, find_passages(docs, read_table(spark, tables_dir, "benchmark"), id_column=KEY))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -77,10 +77,12 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark, benchmark, tmp_path)
         kept = [r["text_sha256"] for r in exact_duplicates(docs, counters=counters).where("kept").collect()]
         assert len(kept) == len(set(kept)) == len({t or "" for _, t in rows})
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs.withColumns({"row_key": F.lit("mine"), "component_id": F.lit(1)})
     docs = corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path))
     assert sorted(r["text"] or "" for r in docs.collect()) == sorted({t or "" for _, t in rows})
     docs = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
     docs = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert docs.columns == ["doc_id", "text", "row_key", "component_id"] and docs.where("row_key != 'mine'").isEmpty()
     left = Counter((r["doc_id"], (r["text"] or "").removesuffix(" x")) for r in docs.collect())
     assert left == Counter([(1, story), (None, other), (3, "short one"), (4, prose(62, 200)), (5, prose(63, 300)), (6, "")])
 
