@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.llm.common import stored
 from lakeworks.operators.sequence import number_within
 
 
@@ -91,6 +92,7 @@ def assign_shards(docs: DataFrame, tree: list[Shard], grown: list[Shard] | None
         F.col(id_column).alias("id"), (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), shard_of(key, tree).alias("shard"),
         (shard_of(key, grown) if grown else F.lit(None).cast("int")).alias("grown_shard"))
+    placed = stored(placed, "shards")  # numbering reads its rows twice, and texts are long
     numbered = number_within(placed, ["shard"], ["id", "size", "text_crc32"])
     return numbered.select(F.col("id").alias(id_column), "size", "text_crc32", F.lit("key").alias("law"), "shard",
                            (F.col("position") - 1).alias("slot"), "grown_shard")
