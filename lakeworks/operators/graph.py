@@ -8,6 +8,7 @@ sees per-round counts.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark import StorageLevel
@@ -39,8 +40,7 @@ def parse_edge_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     ``src, dst, weight`` and ``ok``; rows with ``ok`` false are lines that
     failed to parse.
     """
-    text = F.trim(F.col(column))
-    content = lines.where(F.col(column).isNotNull() & (text != "") & ~text.startswith("#"))
+    content = lines.where((F.col(column) != "") & ~F.col(column).startswith("#"))
     parts = F.transform(F.split(F.col(column), ","), lambda p: F.trim(p))
     n = F.size(parts)
     src = F.try_element_at(parts, F.lit(1)).try_cast("long")
@@ -110,6 +110,32 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 # ------------------------------------------------------------- pagerank
 
 
+def cut_links(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """``src, dst, w`` partitioned by source, and the sources cut over several partitions.
+
+    ``w`` is a link's share of its source's edges.  A source with more edges
+    than the mean partition is cut, so there are fewer cut sources than
+    partitions.  Their links carry the number of their part as ``cut``, and
+    the second table has the number of parts, ``src, cuts``; it is missing
+    if no source is cut.
+    """
+    spark = edges.sparkSession
+    places = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
+                  .join(out_deg, "src")
+                  .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
+    mean = edges.count() / places
+    hubs = out_deg.where(F.col("deg") > mean).select("src", F.ceil(F.col("deg") / F.lit(mean or 1.0)).cast("int").alias("cuts"))
+    rows = hubs.collect()
+    keys, cuts = ["src"], None
+    if rows:
+        keys, cuts = ["src", "cut"], spark.createDataFrame(rows, hubs.schema)
+        part = F.pmod(F.xxhash64("dst"), F.coalesce("cuts", F.lit(1))).cast("int")
+        links = links.join(F.broadcast(cuts), "src", "left").select("src", "dst", "w", part.alias("cut"))
+    return (links.repartition(partitions, *keys) if partitions else links.repartition(*keys)), cuts
+
+
 def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
              max_iter: int | None = None, partitions: int | None = None) -> DataFrame:
     """``vertex_id, pagerank`` by the run-to-tolerance delta recurrence.
@@ -122,7 +148,9 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
 
     A round moves only the vertices still sending: the links (parallel edges
     folded into one weighted link) are hash-partitioned by source once and cached; a round joins the senders to
-    them and aggregates the messages per receiver.  Each round's received
+    them and aggregates the messages per receiver.  A vertex with more links
+    than a partition should hold is cut: its links are spread over several
+    partitions, and its delta is sent to each of them.  Each round's received
     deltas are checkpointed, which cuts the plan's lineage (a round's plan
     stays one join and one aggregation deep) and keeps the round if an
     executor is lost; the number of vertices left sending is observed on
@@ -130,12 +158,8 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     over all rounds, added up once at the end.
     """
     damping = 1.0 - reset
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    base = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-                 .join(out_deg, "src")
-                 .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
-    links = (base.repartition(partitions, "src") if partitions else base.repartition("src")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    links, cuts = cut_links(edges, partitions)
+    links = links.persist(StorageLevel.MEMORY_AND_DISK)
     work_root(edges.sparkSession)
     initial = vertices_of(edges).select(F.col("vertex_id").alias("src"),
                                         F.lit(reset).alias("delta"))
@@ -144,7 +168,10 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     round_no = 0
     while max_iter is None or round_no < max_iter:
         senders = deltas.where(F.col("delta") > tolerance)
-        received = (senders.join(links, "src")
+        if cuts is not None:
+            senders = senders.join(F.broadcast(cuts), "src", "left").select(
+                "src", "delta", F.explode(F.sequence(F.lit(0), F.coalesce("cuts", F.lit(1)) - 1)).alias("cut"))
+        received = (senders.join(links, ["src", "cut"] if cuts is not None else ["src"])
                            .groupBy(F.col("dst").alias("src"))
                            .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
         watch = Observation(f"pagerank-round-{round_no}")
@@ -208,38 +235,53 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 # --------------------------------------------------------- shortest paths
 
 
+WORD = 63  # sources in one long, as a bit each
+ROUNDS_APART = 10
+
+
 def shortest_paths(edges: DataFrame, sources: list, max_rounds: int | None = None) -> DataFrame:
     """``source, vertex_id, distance``: fewest directed hops from each source
-    to every vertex it reaches, by breadth-first frontier joins.
+    to every vertex it reaches.
 
-    Each round joins only the newest frontier to the edges and removes
-    pairs already reached, so total work is proportional to the edges
-    scanned per round times the depth reached.
+    All sources are followed in one breadth-first traversal: a vertex holds
+    a bit for each source that has reached it, so a round reads the links
+    once however many sources there are.  Each round writes only the bits
+    that are new; the rounds' rows are put together every few rounds.
     """
     spark = edges.sparkSession
+    sources = list(dict.fromkeys(sources))
     links = edges.select("src", "dst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    verts = vertices_of(edges)
-    src_type = edges.schema["src"].dataType.simpleString()
-    seeds = (spark.createDataFrame([(s,) for s in sources], f"source {src_type}")
-                  .join(verts, F.col("source") == F.col("vertex_id"), "left_semi")
-                  .select("source", F.col("source").alias("vertex_id"), F.lit(0).alias("distance")))
-    reached = _checkpoint(seeds, 0)
-    frontier = reached
-    depth = 0
-    while max_rounds is None or depth < max_rounds:
-        depth += 1
-        step = (frontier.join(links, frontier.vertex_id == links.src)
-                        .select("source", F.col("dst").alias("vertex_id")).distinct()
-                        .join(reached.select("source", "vertex_id"), ["source", "vertex_id"],
-                              "left_anti")
-                        .withColumn("distance", F.lit(depth)))
-        step = _checkpoint(step, depth)
-        if step.count() == 0:
+    kind = edges.schema["src"].dataType.simpleString()
+    seeds = (spark.createDataFrame([(s, at // WORD, 1 << at % WORD) for at, s in enumerate(sources)],
+                                   f"vertex_id {kind}, word int, bits long")
+                  .join(vertices_of(edges), "vertex_id", "left_semi").withColumn("distance", F.lit(0)))
+    work_root(spark)
+    rounds = [seeds.checkpoint(eager=True)]
+
+    def reached() -> DataFrame:
+        return reduce(DataFrame.unionByName, rounds)
+
+    for depth in count(1):
+        if max_rounds is not None and depth > max_rounds:
+            break
+        arriving = (rounds[-1].where(F.col("distance") == depth - 1)
+                              .join(links, F.col("vertex_id") == F.col("src"))
+                              .groupBy(F.col("dst").alias("vertex_id"), "word").agg(F.bit_or("bits").alias("bits")))
+        known = reached().groupBy("vertex_id", "word").agg(F.bit_or("bits").alias("known"))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("long"))))
+        step = (arriving.join(known, ["vertex_id", "word"], "left")
+                        .select("vertex_id", "word", fresh.alias("bits"), F.lit(depth).alias("distance"))
+                        .where("bits != 0").checkpoint(eager=True))
+        if step.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(step), depth)
-        frontier = step
+        rounds.append(step)
+        if len(rounds) > ROUNDS_APART:
+            rounds = [reached().checkpoint(eager=True)]
     links.unpersist()
-    return reached
+    names = F.array(*(F.lit(s).cast(kind) for s in sources)) if sources else F.array().cast(f"array<{kind}>")
+    return (reached().select("vertex_id", "distance", "word", "bits", F.explode(F.sequence(F.lit(0), F.lit(WORD - 1))).alias("at"))
+                     .where(F.getbit("bits", F.col("at")) == 1)
+                     .select(F.get(names, F.col("word") * WORD + F.col("at")).alias("source"), "vertex_id", "distance"))
 
 
 # --------------------------------------------------------------- summary

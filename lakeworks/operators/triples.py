@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,18 +177,46 @@ def _pattern_frame(facts: DataFrame, pattern) -> tuple[DataFrame, list[str]]:
     return frame, list(binds)
 
 
+def _merge_checks(facts: DataFrame, patterns: list[tuple]) -> list[tuple[DataFrame, list[str]]]:
+    """A filtered scan for each pattern, but only one for all patterns that
+    merely check the same subject for given facts.
+
+    Facts are distinct, so such a check keeps or drops a subject and never
+    repeats it; one count of the matching facts answers all of them.
+    """
+    checks: dict[str, list[tuple]] = {}
+    for pattern in dict.fromkeys(patterns):
+        if is_var(pattern[0]) and not is_var(pattern[1]) and not is_var(pattern[2]):
+            checks.setdefault(pattern[0], []).append(pattern)
+    frames, done = [], set()
+    for pattern in patterns:
+        same = checks.get(pattern[0], []) if isinstance(pattern[0], str) else []
+        if pattern not in same or len(same) == 1:
+            frames.append(_pattern_frame(facts, pattern))
+        elif pattern[0] not in done:
+            done.add(pattern[0])
+            tests = [(F.col("predicate") == str(p)) & (F.col("object") == (o.text if isinstance(o, Lit) else str(o)))
+                     & (F.col("object_is_iri") != F.lit(isinstance(o, Lit))) for _, p, o in same]
+            name = pattern[0][1:]
+            held = (facts.where(reduce(Column.__or__, tests)).groupBy(F.col("subject").alias(name))
+                         .agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") == len(same)).select(name))
+            frames.append((held, [name]))
+    return frames
+
+
 def match_triples(facts: DataFrame, patterns: list[tuple], select: list[str] | None = None) -> DataFrame:
     """Variable bindings that satisfy every pattern, multiplicity kept.
 
     ``facts`` is a set of distinct facts.  A pattern term is a variable
     (``"?name"``), an IRI (plain text) or a literal (``Lit``).  Each pattern
-    is one filtered scan; scans are joined on the variables they share, the
+    is one filtered scan, and all checks of one subject for given facts are
+    one; scans are joined on the variables they share, the
     earliest pattern that shares one next, so selective patterns should come
     first.  Patterns that no shared variables connect are rejected, because
     their solutions would be all pairs.
     """
     result, bound = None, []
-    waiting = [_pattern_frame(facts, pattern) for pattern in patterns]
+    waiting = _merge_checks(facts, patterns)
     while waiting:
         at = next((k for k, (_, names) in enumerate(waiting) if result is None or set(names) & set(bound)), None)
         if at is None:
@@ -344,17 +373,14 @@ def check_ontology(facts: DataFrame, ontology: str = DEFAULT_ONTOLOGY) -> DataFr
                        .where(F.col("_typed").isNull()).select(*FACT)
                        .withColumn("issue", F.lit("domain_violation")))
     issues.append(domain)
-    obj_typed = typed.select(F.col("subject").alias("object"), F.col("class_iri").alias("range_class"),
-                             F.col("_typed").alias("_obj_typed"))
-    ranged = with_prop.join(obj_typed.where(F.col("range_class") == F.lit(ontology + "Invoice")),
-                            "object", "left")
-    kind = F.col("range_kind")
-    text_ok = ~F.col("object_is_iri")
-    bad_range = (F.when(kind == "string", ~text_ok)
-                  .when(kind == "decimal", ~(text_ok & F.col("object").rlike(DECIMAL_TEXT)))
-                  .when(kind == "boolean", ~(text_ok & F.col("object").isin("true", "false")))
-                  .otherwise(~(F.col("object_is_iri") & F.col("_obj_typed").isNotNull())))
-    issues.append(ranged.where(bad_range).select(*FACT).withColumn("issue", F.lit("range_violation")))
+    kind, text = F.col("range_kind"), ~F.col("object_is_iri")
+    bad_text = (F.when(kind == "string", ~text)
+                 .when(kind == "decimal", ~(text & F.col("object").rlike(DECIMAL_TEXT)))
+                 .when(kind == "boolean", ~(text & F.col("object").isin("true", "false"))))
+    invoices = typed.where(F.col("class_iri") == F.lit(ontology + "Invoice")).select(F.col("subject").alias("object"))
+    linked = with_prop.where(kind == "Invoice")  # only these objects need a class of their own
+    for bad in (with_prop.where(bad_text), linked.where(text), linked.where(~text).join(invoices, "object", "left_anti")):
+        issues.append(bad.select(*FACT).withColumn("issue", F.lit("range_violation")))
     out = issues[0].select(*FACT, "issue")
     for part in issues[1:]:
         out = out.unionByName(part.select(*FACT, "issue"))
@@ -367,7 +393,8 @@ def unify_same_as(facts: DataFrame) -> DataFrame:
 
     The groups are the connected components of the link graph; the link
     facts themselves are dropped, and subjects and IRI objects of the other
-    facts are replaced through two joins with the group table.
+    facts are replaced through two joins with the group table; literals are
+    not joined.
     """
     from lakeworks.operators.graph import connected_components
     is_link = (F.col("predicate") == OWL_SAME_AS) & F.col("object_is_iri")
@@ -376,10 +403,7 @@ def unify_same_as(facts: DataFrame) -> DataFrame:
     others = facts.where(~is_link)
     subj = canon.select(F.col("vertex_id").alias("subject"), F.col("component_id").alias("_s"))
     obj = canon.select(F.col("vertex_id").alias("object"), F.col("component_id").alias("_o"))
-    rewritten = (others.join(subj, "subject", "left")
-                       .join(obj, "object", "left")
-                       .select(F.coalesce("_s", "subject").alias("subject"), "predicate",
-                               F.when(F.col("object_is_iri"), F.coalesce("_o", "object"))
-                                .otherwise(F.col("object")).alias("object"),
-                               "object_is_iri"))
+    renamed = others.join(subj, "subject", "left").withColumn("subject", F.coalesce("_s", "subject")).drop("_s")
+    linked = renamed.where("object_is_iri").join(obj, "object", "left").withColumn("object", F.coalesce("_o", "object"))
+    rewritten = linked.select(*FACT).unionByName(renamed.where("not object_is_iri").select(*FACT))
     return rewritten.distinct()

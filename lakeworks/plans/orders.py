@@ -63,8 +63,21 @@ def merge_extract_days(spark: SparkSession, extracts: DataFrame, target: str, no
     rows = extracts if days is None else extracts.where(F.col("dt").isin(list(days)))
     rows = ops.clean_orders(rows, now).withColumn("version", F.replace("dt", F.lit("-"), F.lit("")).cast("int"))
     order = [c for c in ops.CURRENT_ORDER_PREFERENCE if c != "dt"]
-    daily = versions.latest_per_key(rows, ["version", "order_id"], order)
-    return versions.write_versions(daily.select(*LOADED_ORDERS.fieldNames(), "version"), target)
+    daily = versions.latest_per_key(rows, ["version", "order_id"], order).select(*LOADED_ORDERS.fieldNames(), "version")
+    return versions.write_versions(daily.unionByName(_days_without_orders(extracts, days), allowMissingColumns=True), target)
+
+
+def _days_without_orders(extracts: DataFrame, days: list[str] | None) -> DataFrame:
+    """The versions of days without any order id, which have one row without an
+    id, so that they count as loads."""
+    rows = extracts if days is None else extracts.where(F.col("dt").isin(list(days)))
+    version = F.replace("dt", F.lit("-"), F.lit("")).cast("int").alias("version")
+    return rows.groupBy(version).agg(F.count("order_id").alias("ids")).where("ids = 0").select("version")
+
+
+def merged_as_of(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The merged orders table after load ``version``, by default the newest."""
+    return versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"], version).where("order_id is not null")
 
 
 def merged_orders(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
@@ -79,14 +92,14 @@ def orders_batch_merge(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     """Merge each extract day, in ascending order, into the current orders
     table by order id; the table after the last day."""
     path = merged_orders(spark, tables_dir, now, target)
-    return versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"])
+    return merged_as_of(spark, path)
 
 
 def orders_count_as_of(spark: SparkSession, tables_dir: str, version: int = 1,
                        target: str | None = None) -> DataFrame:
     """Row count of the merged orders table as it stood after load ``version``."""
     path = merged_orders(spark, tables_dir, target=target)
-    snapshot = versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"], version)
+    snapshot = merged_as_of(spark, path, version)
     return snapshot.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(int(version)).alias("version"), "row_count")
 
@@ -104,8 +117,8 @@ def orders_version_diff(spark: SparkSession, tables_dir: str, from_version: int
         to_version = len(versions.list_versions(spark, path, LOADED_ORDERS))
     if from_version >= to_version:
         raise ValueError("from_version must be lower than to_version")
-    old = versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"], from_version)
-    new = versions.read_as_of(spark, path, LOADED_ORDERS, ["order_id"], to_version)
+    old = merged_as_of(spark, path, from_version)
+    new = merged_as_of(spark, path, to_version)
     old = old.select("order_id", *[F.col(c).alias(f"old_{c}") for c in DIFF_COLUMNS],
                      F.lit(True).alias("_old"))
     joined = new.join(old, "order_id", "left")
