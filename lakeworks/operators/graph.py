@@ -110,22 +110,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None) ->
 # ------------------------------------------------------------- pagerank
 
 
-def cut_links(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+def cut_links(pairs: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """``src, dst, w`` partitioned by source, and the sources cut over several partitions.
 
-    ``w`` is a link's share of its source's edges.  A source with more edges
+    ``pairs`` has every linked pair once, with ``k``, its number of edges.  ``w`` is a link's share of its source's edges.  A source with more edges
     than the mean partition is cut, so there are fewer cut sources than
     partitions.  Their links carry the number of their part as ``cut``, and
     the second table has the number of parts, ``src, cuts``; it is missing
     if no source is cut.
     """
-    spark = edges.sparkSession
+    spark = pairs.sparkSession
     places = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-                  .join(out_deg, "src")
-                  .select("src", "dst", (F.col("k") / F.col("deg")).alias("w")))
-    mean = edges.count() / places
+    out_deg = pairs.groupBy("src").agg(F.sum("k").alias("deg"))
+    links = pairs.join(out_deg, "src").select("src", "dst", (F.col("k") / F.col("deg")).alias("w"))
+    mean = (pairs.agg(F.sum("k")).first()[0] or 0) / places
     hubs = out_deg.where(F.col("deg") > mean).select("src", F.ceil(F.col("deg") / F.lit(mean or 1.0)).cast("int").alias("cuts"))
     rows = hubs.collect()
     keys, cuts = ["src"], None
@@ -158,10 +156,11 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     over all rounds, added up once at the end.
     """
     damping = 1.0 - reset
-    links, cuts = cut_links(edges, partitions)
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k")).persist(StorageLevel.MEMORY_AND_DISK)
+    links, cuts = cut_links(pairs, partitions)
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
     work_root(edges.sparkSession)
-    initial = vertices_of(edges).select(F.col("vertex_id").alias("src"),
+    initial = vertices_of(pairs).select(F.col("vertex_id").alias("src"),
                                         F.lit(reset).alias("delta"))
     rounds = [initial]
     deltas = initial
@@ -188,6 +187,7 @@ def pagerank(edges: DataFrame, tolerance: float = 0.001, reset: float = 0.15,
     ranks = total.groupBy("src").agg(F.sum("delta").alias("rank"))
     ranks = ranks.checkpoint(eager=True)
     links.unpersist()
+    pairs.unpersist()
     stats = ranks.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n")).first()
     scale = float(stats["n"]) / float(stats["s"]) if stats["n"] else 1.0
     return ranks.select(F.col("src").alias("vertex_id"),

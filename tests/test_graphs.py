@@ -151,7 +151,7 @@ def test_many_sources_share_one_traversal(spark):
 def test_links_of_a_hub_lie_in_several_partitions(spark):
     edges = [(0, v) for v in range(1, 400)] + [(v, 0) for v in range(1, 400, 3)] + [(v, v + 1) for v in range(1, 60)]
     df = spark.createDataFrame(edges, "src long, dst long")
-    links, cuts = graph.cut_links(df, 6)
+    links, cuts = graph.cut_links(df.withColumn("k", F.lit(1)), 6)
     held = links.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
     assert len(held) > 1 and max(r["count"] for r in held) < 399 and [r["src"] for r in cuts.collect()] == [0]
     ranks = {r["vertex_id"]: r["pagerank"] for r in graph.pagerank(df, partitions=6).collect()}
