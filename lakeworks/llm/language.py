@@ -86,9 +86,13 @@ def fit_language_filter(docs: DataFrame, learn_from: Column, id_column: str, tex
     adds its ``grams`` most frequent ones.
     """
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    ids = (docs.where(learn_from & F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
-               .select(F.col(id_column).alias("id"), F.col(language_column).alias("language"))
-               .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= documents).drop("n"))
+    labelled = (docs.where(learn_from & F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
+                    .select(F.col(id_column).alias("id"), F.col(language_column).alias("language")))
+    # Only hashes low enough to be drawn are ranked, about twice as many rows as a language needs.
+    low = (2 * documents + 50) / F.col("rows")
+    ids = (labelled.join(F.broadcast(labelled.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))), "language")
+                   .where(F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5 <= low).drop("rows")
+                   .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= documents).drop("n"))
     ids = stored(ids, "language-sample")
     languages = sorted(r["language"] for r in ids.select("language").distinct().collect())
     found = LanguageFilter(languages)
