@@ -24,6 +24,19 @@ def dedupe_offsets(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["offset"])
 
 
+def keyed_changes(records: DataFrame) -> DataFrame:
+    """Change envelopes with ``after``, the new image as texts, and ``is_delete``.
+
+    Left out are records without a key, unreadable values, and those without
+    an after-image that are not deletes.
+    """
+    change = F.from_json("value", "struct<op: string, after: map<string, string>>")
+    rows = (records.withColumn("_change", change)
+                   .withColumn("is_delete", F.coalesce(F.col("_change.op") == "d", F.lit(False)))
+                   .withColumn("after", F.when(~F.col("is_delete"), F.col("_change.after"))))
+    return rows.where(F.col("key").isNotNull() & (F.col("is_delete") | (F.size("after") > 0))).drop("_change")
+
+
 def parse_changes(records: DataFrame, mode: str = "permissive") -> DataFrame:
     """Typed order columns and ``is_delete`` from flat change JSON in ``value``.
 

@@ -47,6 +47,10 @@ class EntityRules:
             if keys is not None and len(keys) == 0:
                 raise ValueError(f"entity type {etype!r} has an empty key field list")
 
+    @property
+    def entity_types(self) -> list[str]:
+        return sorted({*self.topics.values(), *(etype for _, etype in self.contains)})
+
 
 DEFAULT_RULES = EntityRules()
 
@@ -86,6 +90,13 @@ def as_text_map(record: Column) -> Column:
     return F.transform_values(record, lambda k, v: v.cast("string"))
 
 
+def record_iri(entity_type: Column, after: Column, rules: EntityRules = DEFAULT_RULES,
+               base_iri: str = DEFAULT_BASE_IRI) -> Column:
+    """IRI of a record from the key fields of its text image."""
+    fields = key_field_array(entity_type, after, rules)
+    return F.concat(F.lit(base_iri.rstrip("/") + "/"), entity_type, F.lit("#"), hash16(map_key_text(after, fields)))
+
+
 def enrich_entities(records: DataFrame, rules: EntityRules = DEFAULT_RULES,
                     base_iri: str = DEFAULT_BASE_IRI, now=None) -> DataFrame:
     """Classify change records and mint an IRI from each one's key fields.
@@ -100,9 +111,7 @@ def enrich_entities(records: DataFrame, rules: EntityRules = DEFAULT_RULES,
         "_entity_type", classify_topics(F.col("topic"), rules)).where(
         F.col("_entity_type").isNotNull())
     after = as_text_map(F.col("_after"))
-    fields = key_field_array(F.col("_entity_type"), after, rules)
-    iri = F.concat(F.lit(base_iri.rstrip("/") + "/"), F.col("_entity_type"), F.lit("#"),
-                   hash16(map_key_text(after, fields)))
+    iri = record_iri(F.col("_entity_type"), after, rules, base_iri)
     minted = ts_lit(now) if now is not None else F.current_timestamp()
     return kept.select(
         "offset", F.col("topic").alias("_source_topic"), F.col("key").alias("_kafka_key"),

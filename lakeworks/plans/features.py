@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.columns import cents_to_usd, utc_date
 from lakeworks.operators import features as feats
+from lakeworks.operators.churn import churn_training_rows
 from lakeworks.plans.common import DEFAULT_NOW, current_orders_of, table
 from lakeworks.session import job_folder
 from lakeworks.sources import files
@@ -110,3 +111,14 @@ def lookup_features(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ttl_d
     return feats.lookup_features(requests, serving, "customer_id", ["amount_usd", "order_id"], now,
                                  _dt.timedelta(days=ttl_days)).select(
         "request_id", "customer_id", "amount_usd", "order_id")
+
+
+def churn_training_set(spark: SparkSession, tables_dir: str, first_day="2026-01-31", last_day="2026-03-02",
+                       days: int = 30, target: str | None = None) -> DataFrame:
+    """Labelled rows for churn analysis, one per day and active customer,
+    written by day; replaces the dataset."""
+    work = target or job_folder(spark, "churn_training_set")
+    rows = churn_training_rows(table(spark, tables_dir, "order_extracts"), table(spark, tables_dir, "crm_customers"),
+                               table(spark, tables_dir, "source_records"), first_day, last_day, days)
+    files.write_parquet(rows.withColumn("as_of_day", utc_date("as_of")), work, partition_by=["as_of_day"])
+    return spark.read.parquet(work).drop("as_of_day")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeworks.operators.cdc import keyed_changes
 from lakeworks.sources.files import write_parquet
 from lakeworks.sources.versions import latest_per_key
 from lakeworks.streaming import slices
@@ -17,16 +18,8 @@ RECORD = ["topic", "key"]
 
 
 def newest_images(records: DataFrame) -> DataFrame:
-    """The newest change of each source record, with ``is_delete``.
-
-    Left out are records without a key, unreadable values, and those without
-    an after-image that are not deletes.
-    """
-    change = F.from_json("value", "struct<op: string, after: map<string, string>>")
-    rows = (records.withColumn("_change", change)
-                   .withColumn("is_delete", F.coalesce(F.col("_change.op") == "d", F.lit(False)))
-                   .where(F.col("key").isNotNull() & (F.col("is_delete") | (F.size("_change.after") > 0))))
-    return latest_per_key(rows, RECORD, ["offset"], ["offset", "timestamp", "value", "is_delete"])
+    """The newest change of each source record that ``keyed_changes`` keeps, with ``is_delete``."""
+    return latest_per_key(keyed_changes(records), RECORD, ["offset"], ["offset", "timestamp", "value", "is_delete"])
 
 
 def _merge_members(group: list[str]) -> slices.Merge:

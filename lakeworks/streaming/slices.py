@@ -35,9 +35,15 @@ def _merged_levels(number: int) -> list[int]:
     return found
 
 
-def read_merged(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
-    """The table: all stored rows, merged."""
-    return merge(spark.read.option("recursiveFileLookup", True).parquet(path))
+def read_merged(spark: SparkSession, path: str, merge: Merge, all_columns: bool = False) -> DataFrame:
+    """The table: all stored rows, merged.  ``all_columns`` is for tables whose
+    slices gained columns over time."""
+    return merge(spark.read.options(recursiveFileLookup=True, mergeSchema=all_columns).parquet(path))
+
+
+def schema_before(spark: SparkSession, path: str, number: int) -> StructType:
+    """Schema of the table before slice ``number``; empty for the first one."""
+    return spark.read.parquet(_slice(path, 0, (number - 1) % FAN)).schema if number else StructType()
 
 
 def _empty(spark: SparkSession, schema: StructType, path: str, slices: Iterable[tuple[int, int]]) -> None:
