@@ -8,18 +8,16 @@ between such IRIs:
 
 * ``customer_profiles``: one row per IRI with its normalized e-mail, domain,
   name and status, gathered from every system that holds it.
-* ``blocked_pairs``: candidate pairs that share a blocking key (e-mail or
-  name).  Each block is linked as a star to its smallest IRI, so a block of
-  ``k`` IRIs yields ``k - 1`` pairs, never all ``k * (k - 1) / 2``; sameAs is
-  transitive, so the star loses no cluster.
-* ``labelled_record_pairs``: training pairs derived from the records.
-  Records of different systems under one IRI (the hashed key agrees) are
-  matches; records paired at random inside small hash buckets, with other
-  e-mails and IRIs, are non-matches.
-* ``train_matcher`` fits a logistic regression on name and status
-  similarity with MLlib and reports precision and recall on a held-out
-  fifth of the pairs; the fitted ``Matcher`` scores pairs with a column
-  expression.
+* ``blocked_pairs``: candidate pairs that share a blocking key (e-mail, name,
+  or one of them with another field).  Each block is linked as a star to its
+  smallest IRI, so a block of ``k`` IRIs yields ``k - 1`` pairs, never all
+  ``k * (k - 1) / 2``.
+* ``reviewed_record_pairs``: pairs of records that data stewards have
+  decided to be one person or two.
+* ``train_matcher`` fits a logistic regression on the likeness of e-mail,
+  domain, name and status with MLlib and reports precision and recall on a
+  held-out fifth of the reviewed pairs; the fitted ``Matcher`` scores pairs
+  with a column expression.
 """
 
 from __future__ import annotations
@@ -31,14 +29,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakeworks.functions.iri import normalize_text
+from lakeworks.operators.identity import decided_pairs
 
 PROFILE_COLUMNS = ["iri", "email", "domain", "name", "status", "systems"]
-FEATURES = ["name_jaccard", "name_edit", "name_missing", "status_agree", "status_conflict"]
-# Records per hash bucket when drawing non-matching pairs.
-BUCKET_SIZE = 8
+COMPARED = ["email", "domain", "name", "status"]
+FEATURES = ["email_agree", "email_conflict", "domain_agree", "domain_conflict", "name_jaccard", "name_edit",
+            "name_missing", "status_agree", "status_conflict"]
+# Fields whose values, taken together, propose pairs.
+BLOCKS = [("email",), ("name",), ("email", "name"), ("name", "domain"), ("name", "status")]
 
 
 def normalized_name(name: Column) -> Column:
@@ -51,15 +51,17 @@ def normalized_status(status: Column) -> Column:
     return F.nullif(normalize_text(F.substring_index(status, "#", -1)), F.lit(""))
 
 
+def comparable_fields() -> list[Column]:
+    """The compared fields of raw records, normalized; empty texts are null."""
+    return [F.nullif(normalize_text(F.col("email")), F.lit("")).alias("email"),
+            F.nullif(normalize_text(F.col("domain")), F.lit("")).alias("domain"),
+            normalized_name(F.col("name")).alias("name"), normalized_status(F.col("status")).alias("status")]
+
+
 def customer_profiles(observations: DataFrame) -> DataFrame:
     """One row per IRI from observations ``iri, system, email, domain, name,
     status`` (raw texts); repeated values from several systems collapse."""
-    obs = observations.select(
-        "iri", "system",
-        F.nullif(normalize_text(F.col("email")), F.lit("")).alias("email"),
-        F.nullif(normalize_text(F.col("domain")), F.lit("")).alias("domain"),
-        normalized_name(F.col("name")).alias("name"),
-        normalized_status(F.col("status")).alias("status"))
+    obs = observations.select("iri", "system", *comparable_fields())
     return (obs.groupBy("iri")
                .agg(F.min("email").alias("email"), F.max("domain").alias("domain"),
                     F.min("name").alias("name"), F.max("status").alias("status"),
@@ -69,13 +71,16 @@ def customer_profiles(observations: DataFrame) -> DataFrame:
 def blocked_pairs(profiles: DataFrame) -> DataFrame:
     """Candidate pairs ``iri_a < iri_b`` with the block that proposed them.
 
-    Blocks are the normalized e-mail and the normalized name.  Every member
-    of a block is paired with the block's smallest IRI; the block minimum is
-    a partial aggregation, so a very large block costs one row per member.
+    Blocks are equal values of the fields in ``BLOCKS``.  Every member of a
+    block is paired with the block's smallest IRI; the block minimum is a
+    partial aggregation, so a very large block costs one row per member.
+    The finer blocks compare members of a common name with others than its
+    smallest IRI.
     """
-    keys = profiles.select("iri", F.explode(F.array(
-        F.when(F.col("email").isNotNull(), F.concat(F.lit("email:"), F.col("email"))),
-        F.when(F.col("name").isNotNull(), F.concat(F.lit("name:"), F.col("name"))))).alias("block"))
+    def block(fields: tuple[str, ...]) -> Column:  # null when a field is
+        return F.concat(F.lit("+".join(fields) + ":"), F.to_json(F.array(*fields)), *(F.substring(f, 1, 0) for f in fields))
+
+    keys = profiles.select("iri", F.explode(F.array(*map(block, BLOCKS))).alias("block"))
     keys = keys.where(F.col("block").isNotNull()).distinct()
     anchors = keys.groupBy("block").agg(F.min("iri").alias("anchor"))
     star = (keys.join(anchors, "block").where(F.col("iri") != F.col("anchor"))
@@ -85,8 +90,10 @@ def blocked_pairs(profiles: DataFrame) -> DataFrame:
 
 
 def pair_features(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Similarity features of pairs whose sides carry ``name`` and ``status``
-    under the prefixes ``a_`` and ``b_`` after joining ``left`` and ``right``."""
+    """Similarity features of pairs whose sides carry the compared fields
+    under the prefixes ``a_`` and ``b_`` after joining ``left`` and ``right``.
+
+    A field that a side lacks neither agrees nor conflicts."""
     both = pairs.join(left, "iri_a").join(right, "iri_b")
     a_tokens = F.array_distinct(F.split(F.col("a_name"), " "))
     b_tokens = F.array_distinct(F.split(F.col("b_name"), " "))
@@ -94,14 +101,16 @@ def pair_features(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFr
                / F.size(F.array_union(a_tokens, b_tokens)))
     edit = F.levenshtein(F.col("a_name"), F.col("b_name"))
     missing = F.col("a_name").isNull() | F.col("b_name").isNull()
-    status_known = F.col("a_status").isNotNull() & F.col("b_status").isNotNull()
+    same = {f"{field}_{outcome}": F.coalesce(equal, F.lit(False)).cast("double")
+            for field in ("email", "domain", "status")
+            for outcome, equal in (("agree", F.col(f"a_{field}") == F.col(f"b_{field}")),
+                                   ("conflict", F.col(f"a_{field}") != F.col(f"b_{field}")))}
     return both.withColumns({
+        **same,
         "name_jaccard": F.when(missing, 0.0).otherwise(jaccard.cast("double")),
         "name_edit": F.when(missing | (edit < 0), 0.0).otherwise(
             1.0 - edit / F.greatest(F.length("a_name"), F.length("b_name"), F.lit(1))),
         "name_missing": missing.cast("double"),
-        "status_agree": (status_known & (F.col("a_status") == F.col("b_status"))).cast("double"),
-        "status_conflict": (status_known & (F.col("a_status") != F.col("b_status"))).cast("double"),
     })
 
 
@@ -111,40 +120,19 @@ def _sides(profiles: DataFrame, cols: list[str], key: str = "iri") -> tuple[Data
     return left, right
 
 
-def labelled_record_pairs(records: DataFrame) -> DataFrame:
-    """Training pairs from records ``rid, iri, system, email, name, status``.
+def reviewed_record_pairs(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """Pairs of customer records with their features and the stewards' newest
+    decision as ``label`` (1 for one person, 0 for two).
 
-    Matches: per IRI, one record per system (the smallest ``rid``), each
-    paired with the IRI's first system's record.  Non-matches: records
-    spread over hash buckets of about ``BUCKET_SIZE`` by their ``rid``, each
-    paired with the previous record of its bucket when their e-mails and
-    IRIs differ.  Output ``iri_a, iri_b`` (record ids), features and
-    ``label``.
+    ``records`` is the result of ``identity.customer_records``; pairs with a
+    record that it lacks, and those still undecided, are left out.
     """
-    recs = records.select(
-        "rid", "iri", "system",
-        F.nullif(normalize_text(F.col("email")), F.lit("")).alias("email"),
-        normalized_name(F.col("name")).alias("name"),
-        normalized_status(F.col("status")).alias("status")).persist()
-    per_system = (recs.groupBy("iri", "system")
-                      .agg(F.min("rid").alias("rid")))
-    first = per_system.groupBy("iri").agg(F.min(F.struct("system", "rid")).alias("first"))
-    positives = (per_system.join(first, "iri").where(F.col("system") != F.col("first.system"))
-                           .select(F.col("first.rid").alias("iri_a"), F.col("rid").alias("iri_b"),
-                                   F.lit(1.0).alias("label")))
-    n = recs.count()
-    buckets = max(1, n // BUCKET_SIZE)
-    bucketed = recs.withColumn("bucket", F.pmod(F.xxhash64("rid"), F.lit(buckets)))
-    w = Window.partitionBy("bucket").orderBy("rid")
-    prev = bucketed.select("rid", "iri", "email", F.lag("rid").over(w).alias("prev_rid"),
-                           F.lag("iri").over(w).alias("prev_iri"),
-                           F.lag("email").over(w).alias("prev_email"))
-    negatives = (prev.where(F.col("prev_rid").isNotNull() & (F.col("prev_iri") != F.col("iri"))
-                            & ~F.col("prev_email").eqNullSafe(F.col("email")))
-                     .select(F.col("prev_rid").alias("iri_a"), F.col("rid").alias("iri_b"),
-                             F.lit(0.0).alias("label")))
-    left, right = _sides(recs, ["name", "status"], key="rid")
-    return pair_features(positives.unionByName(negatives), left, right)
+    fields = records.select(F.struct("system", "id").alias("rid"),
+                            *(F.try_element_at("record", F.lit(name)).alias(name) for name in COMPARED))
+    left, right = _sides(fields.select("rid", *comparable_fields()), COMPARED, key="rid")
+    pairs = decided_pairs(reviews).select(F.col("a").alias("iri_a"), F.col("b").alias("iri_b"),
+                                          F.col("same").cast("double").alias("label"))
+    return pair_features(pairs, left, right)
 
 
 @dataclass
@@ -218,7 +206,7 @@ def propose_same_as(profiles: DataFrame, matcher: Matcher, known_links: DataFram
     known = known_links.select(F.least("subject", "object").alias("iri_a"),
                                F.greatest("subject", "object").alias("iri_b")).distinct()
     pairs = pairs.join(known, ["iri_a", "iri_b"], "left_anti")
-    left, right = _sides(profiles, ["email", "domain", "name", "status"])
+    left, right = _sides(profiles, COMPARED)
     scored = pair_features(pairs, left, right).withColumn("score", matcher.score())
     return scored.select(
         F.col("iri_a").alias("subject"), F.col("iri_b").alias("object"), "blocks",

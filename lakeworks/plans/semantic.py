@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.columns import is_blank_id
 from lakeworks.functions.iri import mint_iri, normalize_text
-from lakeworks.operators import cdc, entities, matching, triples
+from lakeworks.functions.json import integer_text_to_long
+from lakeworks.operators import cdc, entities, identity, matching, triples
 from lakeworks.operators.entities import DEFAULT_BASE_IRI, DEFAULT_RULES, OWL_SAME_AS, RDF_TYPE
 from lakeworks.operators.federation import bridge_join
+from lakeworks.operators.reconciliation import reconcile_invoices
 from lakeworks.operators.triples import DEFAULT_ONTOLOGY, FACT, Lit
 from lakeworks.plans.common import DEFAULT_NOW, SHOP_BASE_IRI, SHOP_ONTOLOGY, current_orders_of, table
 from lakeworks.session import job_folder
@@ -377,21 +379,22 @@ def unpaid_invoice_reconciliation(spark: SparkSession, tables_dir: str, base_iri
     """Do unpaid invoices of active customers agree between the source
     records and the triple table?
 
-    Customer IRIs are minted the same way on both sides, invoice IRIs are
-    not, so the comparison is per customer: one row per customer IRI with
-    unpaid invoices on either side, the count on each side and whether
-    they agree.
+    One row per unpaid invoice: ``customer, amount_cents``, its IRI on
+    either side and ``agrees``, true if both sides hold it.  Customer IRIs
+    are minted the same way on both sides but invoice IRIs are not, so an
+    invoice is recognised by customer and amount; those without a readable
+    amount agree with none.
     """
     rows = enriched_records(spark, tables_dir, base_iri)
-    relational = (relational_unpaid_invoices(rows).groupBy("customer")
-                  .agg(F.count_distinct("invoice").alias("relational_unpaid")))
-    graph_side = (triples.unpaid_invoices(kg_facts(spark, tables_dir), ontology).groupBy("customer")
-                  .agg(F.count_distinct("invoice").alias("graph_unpaid")))
-    both = relational.join(graph_side, "customer", "full_outer")
-    rel = F.coalesce("relational_unpaid", F.lit(0)).cast("long")
-    gra = F.coalesce("graph_unpaid", F.lit(0)).cast("long")
-    return both.select("customer", rel.alias("relational_unpaid"), gra.alias("graph_unpaid"),
-                       (rel == gra).alias("agrees"))
+    amounts = _latest_text(rows.where(F.col("_entity_type") == "invoice"), "iri", "amount").select(
+        F.col("iri").alias("invoice"), integer_text_to_long(F.col("amount")).alias("amount_cents"))
+    relational = relational_unpaid_invoices(rows).distinct().join(amounts, "invoice", "left")
+    facts = kg_facts(spark, tables_dir)
+    dollars = normalize_text(F.col("object")).try_cast("decimal(20, 2)")
+    amounts = facts.where(F.col("predicate") == ontology + "amount").groupBy(F.col("subject").alias("invoice")).agg(
+        F.max((dollars * 100).cast("long")).alias("amount_cents"))
+    graph_side = triples.unpaid_invoices(facts, ontology).join(amounts, "invoice", "left")
+    return reconcile_invoices(relational, graph_side)
 
 
 def semantic_medallion_flow(spark: SparkSession, tables_dir: str, base_iri: str = DEFAULT_BASE_IRI,
@@ -480,30 +483,32 @@ def customer_observations(spark: SparkSession, tables_dir: str, base_iri: str =
     return records.unionByName(crm).unionByName(kg)
 
 
+def reviewed_customer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviewed pairs of customer records, ready to train or test a matcher."""
+    records = identity.customer_records(table(spark, tables_dir, "source_records"), table(spark, tables_dir, "crm_customers"))
+    return matching.reviewed_record_pairs(table(spark, tables_dir, "match_reviews"), records)
+
+
 def learned_same_as_candidates(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
                                ontology: str = SHOP_ONTOLOGY, threshold: float = 0.5) -> DataFrame:
     """Customer IRI pairs that share an e-mail or a name but not an IRI,
-    scored by a matcher trained on the records themselves.
+    scored by a matcher trained on the pairs that data stewards reviewed.
 
-    The matcher is a logistic regression on name and status similarity,
-    trained on record pairs that the hashed key joins (matches) and on
-    random pairs of other customers (non-matches); its held-out precision
-    and recall are logged.  Links already in the triple table are left out.
+    The matcher's held-out precision and recall are logged.  Links already
+    in the triple table are left out.
     """
-    obs = customer_observations(spark, tables_dir, base_iri, ontology).persist()
-    matcher, report = matching.train_matcher(matching.labelled_record_pairs(obs), threshold)
+    obs = customer_observations(spark, tables_dir, base_iri, ontology)
+    matcher, report = matching.train_matcher(reviewed_customer_pairs(spark, tables_dir), threshold)
     log.info("same-as matcher: %s", report)
     known = kg_facts(spark, tables_dir).where(F.col("predicate") == OWL_SAME_AS)
     return matching.propose_same_as(matching.customer_profiles(obs), matcher, known)
 
 
-def same_as_matcher_quality(spark: SparkSession, tables_dir: str, base_iri: str = SHOP_BASE_IRI,
-                            ontology: str = SHOP_ONTOLOGY, threshold: float = 0.5) -> DataFrame:
+def same_as_matcher_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """One row: the sameAs matcher's training and held-out pair counts,
     held-out precision, recall and accuracy, and the fitted weights, so the
     matcher behind ``learned_same_as_candidates`` can be monitored run by run."""
-    obs = customer_observations(spark, tables_dir, base_iri, ontology)
-    matcher, report = matching.train_matcher(matching.labelled_record_pairs(obs), threshold)
+    matcher, report = matching.train_matcher(reviewed_customer_pairs(spark, tables_dir), threshold)
     row = (report.train_pairs, report.test_pairs, report.precision, report.recall, report.accuracy,
            dict(zip(matching.FEATURES, matcher.weights)), matcher.intercept, threshold)
     return spark.createDataFrame(

@@ -79,9 +79,9 @@ def test_blocks_are_stars_that_keep_every_group(spark):
     assert not any("c5" in p or "c6" in p for p in pairs)
 
 
-def test_matcher_separates_people_on_hand_built_rows(spark, small_dir):
-    obs = semantic.customer_observations(spark, small_dir)
-    matcher, _ = matching.train_matcher(matching.labelled_record_pairs(obs))
+def test_matcher_separates_people_on_hand_built_rows(spark, data_root):
+    # Only the larger tables have reviews of two people who share an e-mail.
+    matcher, _ = matching.train_matcher(semantic.reviewed_customer_pairs(spark, f"{data_root}/sf0.1"))
     made_up = spark.createDataFrame(OBS, OBS_SCHEMA)
     known = spark.createDataFrame([("c7", "c9")], "subject string, object string")
     got = {(r["subject"], r["object"]): r for r in
@@ -89,15 +89,15 @@ def test_matcher_separates_people_on_hand_built_rows(spark, small_dir):
     assert got[("c1", "c2")]["proposed"]
     assert got[("c1", "c4")]["proposed"]
     assert not got[("c1", "c3")]["proposed"]
-    assert got[("c7", "c8")]["proposed"]
+    # equal names with different e-mails
+    assert not got[("c7", "c8")]["proposed"]
     assert ("c7", "c9") not in got
     for row in got.values():
         assert 0.0 <= row["score"] <= 1.0
 
 
 def test_held_out_quality_on_shop_tables(spark, small_dir):
-    obs = semantic.customer_observations(spark, small_dir)
-    labelled = matching.labelled_record_pairs(obs)
+    labelled = semantic.reviewed_customer_pairs(spark, small_dir)
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     assert counts[1.0] > 100 and counts[0.0] > 100
     _, report = matching.train_matcher(labelled)
@@ -123,8 +123,9 @@ def test_candidates_skip_known_links_and_shared_iris(spark, small_dir):
 
 def test_matcher_score_is_the_logistic_of_the_margin(spark):
     import math
-    m = matching.Matcher(weights=(2.0, 1.5, -3.0, 0.5, -1.0), intercept=-1.25)
-    rows = [(1.0, 1.0, 0.0, 1.0, 0.0), (0.0, 0.0, 1.0, 0.0, 0.0), (0.5, 0.25, 0.0, 0.0, 1.0)]
+    m = matching.Matcher(weights=(1.0, -2.0, 0.5, -0.5, 2.0, 1.5, -3.0, 0.5, -1.0), intercept=-1.25)
+    rows = [(1.0, 0.0, 0.0, 1.0, 1.0, 1.0, 0.0, 1.0, 0.0), (0.0, 1.0, 1.0, 0.0, 0.0, 0.0, 1.0, 0.0, 0.0),
+            (0.0, 0.0, 0.0, 0.0, 0.5, 0.25, 0.0, 0.0, 1.0)]
     df = spark.createDataFrame(rows, ", ".join(f"{f} double" for f in matching.FEATURES))
     got = [r[0] for r in df.select(m.score()).collect()]
     for row, score in zip(rows, got):
@@ -141,3 +142,4 @@ def test_matcher_quality_row(spark, small_dir):
     assert set(r["weights"]) == set(matching.FEATURES)
     # matching names carry evidence for one entity
     assert r["weights"]["name_jaccard"] > 0 and r["weights"]["name_edit"] > 0
+    assert r["weights"]["email_conflict"] < 0 < r["weights"]["email_agree"]

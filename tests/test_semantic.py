@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from lakeworks.operators.reconciliation import reconcile_invoices
 from lakeworks.plans import semantic
 from lakeworks.plans.reference_sql import reference_sql
 from tests.compare import check_against_sql, duck, norm
@@ -216,13 +217,24 @@ def test_same_as_by_hand(spark, small_dir):
     assert got == expected
 
 
-def test_reconciliation_counts(spark, small_dir):
+def test_reconciliation_lists_every_unpaid_invoice(spark, small_dir):
     rec = semantic.unpaid_invoice_reconciliation(spark, small_dir).collect()
-    graph_total = duck(small_dir).execute(
-        f"SELECT count(*) FROM ({reference_sql('unpaid_invoices')})").fetchone()[0]
-    assert sum(r["graph_unpaid"] for r in rec) == graph_total
-    assert all(r["agrees"] == (r["relational_unpaid"] == r["graph_unpaid"]) for r in rec)
-    assert len({r["customer"] for r in rec}) == len(rec)
+    graph = duck(small_dir).execute(f"SELECT customer, invoice FROM ({reference_sql('unpaid_invoices')})").fetchall()
+    assert sorted((r["customer"], r["graph_invoice"]) for r in rec if r["graph_invoice"]) == sorted(graph)
+    rows = semantic.enriched_records(spark, small_dir, semantic.SHOP_BASE_IRI)
+    relational = semantic.relational_unpaid_invoices(rows).distinct().collect()
+    assert sorted((r["customer"], r["relational_invoice"]) for r in rec if r["relational_invoice"]) == sorted(map(tuple, relational))
+    assert all(r["agrees"] == bool(r["relational_invoice"] and r["graph_invoice"]) for r in rec)
+
+
+def test_invoices_pair_by_customer_and_amount(spark):
+    columns = "customer string, invoice string, amount_cents long"
+    left = spark.createDataFrame([("a", "l1", 5), ("a", "l2", 5), ("a", "l3", None), ("b", "l4", 7)], columns)
+    right = spark.createDataFrame([("a", "r1", 5), ("a", "r2", None), ("b", "r3", 8), ("c", "r4", 7)], columns)
+    pairs = reconcile_invoices(left, right).collect()
+    assert sorted((r["relational_invoice"] or "", r["graph_invoice"] or "") for r in pairs) == [
+        ("", "r2"), ("", "r3"), ("", "r4"), ("l1", "r1"), ("l2", ""), ("l3", ""), ("l4", "")]
+    assert [r["relational_invoice"] for r in pairs if r["agrees"]] == ["l1"]
 
 
 def test_medallion_flow_answers_are_active_crm_customers(spark, small_dir):
