@@ -26,8 +26,10 @@ TEXT_STEP = 1 << 22
 BUCKET_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
-GENERATIONS = 6
-POPULATION = 4
+GENERATIONS = 60
+POPULATION = 8
+# Share of a parent's better-filled bins that a child inherits.
+INJECTED = 0.1
 # Each bucket hands this many of its emptiest bins to the next level.
 OPEN_BINS = 8
 
@@ -110,21 +112,57 @@ def _first(lengths: np.ndarray, capacity: int, rng: np.random.Generator, noise:
     return _renumbered(bins)
 
 
+def exchange(displaced: np.ndarray, lengths: np.ndarray, bins: np.ndarray, free: np.ndarray,
+             fixed: np.ndarray) -> np.ndarray:
+    """Let displaced pieces take the places of smaller ones that they still fit.
+
+    Each piece of a bin with room, unless ``fixed``, gives way to the largest
+    displaced piece that the bin can hold in its stead.  Bins get fuller and
+    the pieces without one smaller, which fit elsewhere more easily.  Updates
+    ``bins`` and ``free`` and returns the pieces displaced in the end.
+    """
+    waiting: dict[int, list[int]] = {}
+    for piece in displaced:
+        waiting.setdefault(int(lengths[piece]), []).append(int(piece))
+    sizes = sum(1 << size for size in waiting)
+    placed = np.flatnonzero((bins >= 0) & ~fixed)
+    for piece in placed[free[bins[placed]] > 0]:
+        held, own = bins[piece], int(lengths[piece])
+        size = (sizes & ((1 << (own + int(free[held]) + 1)) - 1)).bit_length() - 1
+        if size > own:
+            bins[waiting[size].pop()], bins[piece] = held, -1
+            if not waiting[size]:
+                del waiting[size]
+                sizes ^= 1 << size
+            free[held] -= size - own
+            waiting.setdefault(own, []).append(int(piece))
+            sizes |= 1 << own
+    return np.array([piece for pieces in waiting.values() for piece in pieces], np.int64)
+
+
 def crossover(giver: np.ndarray, taker: np.ndarray, lengths: np.ndarray, capacity: int,
               rng: np.random.Generator) -> np.ndarray:
-    """A child of ``taker`` that holds some of the best-filled bins of ``giver``."""
+    """A child of ``taker`` that holds some of the best-filled bins of ``giver``.
+
+    Bins of ``taker`` that would hold a piece twice are dissolved, and its
+    emptiest ones too; their pieces are exchanged and then best-fitted.
+    """
     fill = np.bincount(giver, lengths)
-    good = (fill >= np.quantile(fill, 0.5)) & (rng.random(len(fill)) < 0.5)
+    good = (fill >= np.quantile(fill, 0.5)) & (rng.random(len(fill)) < INJECTED)
     injected = good[giver]
     child = taker.astype(np.int64)
-    dissolved = np.zeros(taker.max() + 1, bool)
+    taken = np.bincount(taker, lengths).astype(np.int64)
+    dissolved = np.zeros(len(taken), bool)
     dissolved[taker[injected]] = True
+    dissolved[np.argsort(taken, kind="stable")[:max(2, len(taken) // 50)]] = True
     displaced = np.flatnonzero(dissolved[taker] & ~injected)
     start = len(dissolved)
     child[injected] = start + giver[injected]
-    free = capacity - np.bincount(taker, lengths).astype(np.int64)
+    child[displaced] = -1
+    free = np.r_[capacity - taken, np.zeros(len(fill), np.int64)]
+    displaced = exchange(displaced, lengths, child, free, injected)
     room: dict[int, list[int]] = {}
-    for b in np.flatnonzero(~dissolved & (free > 0)):
+    for b in np.flatnonzero(~dissolved & (free[:start] > 0)):
         room.setdefault(int(free[b]), []).append(int(b))
     order = displaced[np.argsort(-lengths[displaced], kind="stable")]
     best_fit(order, lengths, capacity, child, room, start + len(fill))

@@ -19,7 +19,7 @@ from lakeworks.llm.exact_duplicates import exact_duplicates
 from lakeworks.llm.jobs import hash_fold, word_tokenizer
 from lakeworks.llm.language import identify_languages
 from lakeworks.llm.main_text import article_path, article_text, extract_main_text, folded, read_page
-from lakeworks.llm.packing import pack_documents, pack_pieces
+from lakeworks.llm.packing import best_fit, pack_documents, pack_pieces
 from lakeworks.llm.quality import quality_scores
 from lakeworks.llm.suffixes import suffix_array
 from lakeworks.llm.tokens import text_tokenizer
@@ -170,6 +170,22 @@ def test_packing_places_every_token(docs, texts):
     assert used <= math.ceil(sum(sizes) / 256) * 1.05 + 1
 
 
+def test_packing_beats_best_fit_on_hard_lengths(spark):
+    # Made-up lengths: threes that exactly fill a sequence, which best fit finds only by luck.
+    rng = np.random.default_rng(5)
+    sides = rng.integers(520, 900, (2, 400))
+    lengths = np.concatenate([*sides, 2048 - sides.sum(axis=0)])
+    bins = np.full(len(lengths), -1)
+    alone = best_fit(np.argsort(-lengths, kind="stable"), lengths, 2048, bins, {}, 0)
+    pieces = spark.createDataFrame([(n, 0, int(length)) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = pack_pieces(pieces).collect()
+    filled = {}
+    for row in rows:
+        filled[row["sequence_id"]] = filled.get(row["sequence_id"], 0) + row["length"]
+    assert sorted(row["doc_id"] for row in rows) == list(range(len(lengths))) and max(filled.values()) <= 2048
+    assert len(filled) - 400 < (alone - 400) / 2
+
+
 def test_packing_over_several_levels(spark):
     rng = random.Random(8)
     pieces = spark.createDataFrame([(i, 0, 0, rng.randint(1, 100), 0) for i in range(3000)],
