@@ -2,8 +2,11 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from lakeworks.operators import recommendations
 from lakeworks.plans import property_graph, semantic
 from lakeworks.plans.reference_sql import reference_sql
 from tests.compare import check_against_sql, duck
@@ -20,6 +23,25 @@ def test_recommendations(spark, data_root, folder):
                       reference_sql("product_recommendations"))
 
 
+def test_recommendations_from_several_blocks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS_PER_BLOCK", 10_000)
+    tables = os.path.join(data_root, "sf0.01")
+    check_against_sql(property_graph.product_recommendations(spark, tables), duck(tables),
+                      reference_sql("product_recommendations"))
+
+
+def test_partners_of_a_popular_product_stay_in_their_task():
+    """100 customers of a product with 5,000 partners pass on few more than ten rows each."""
+    n = np.arange(5_000) % 997 + 1
+    partners = pa.table({"product": [0], "partners": [[{"product": i + 1, "n": int(c)} for i, c in enumerate(n)]]})
+    customers = pa.table({"customer_id": [f"c{i}" for i in range(100)], "bought": [[0, i + 1] for i in range(100)]})
+    found = recommendations._best_of_block(customers, partners, 10).to_pandas()
+    assert len(found) < 2_000
+    for i, rows in found.groupby("customer_id"):
+        best = sorted((-int(c), p + 1) for p, c in enumerate(n) if p != int(i[1:]))[:10]
+        assert sorted(zip(-rows["score"], rows["product"]))[:10] == best
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_triples_of_tables(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
