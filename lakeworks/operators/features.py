@@ -53,9 +53,10 @@ def customer_feature_backfill(orders: DataFrame, first_day, last_day, days: int
     The snapshot of day D is taken at midnight UTC of D and covers orders
     placed from midnight of D minus ``days`` up to that midnight, both
     inclusive, so no snapshot sees a later order.  Orders are first reduced
-    to one row per customer and day; each daily row then contributes to the
-    ``days`` snapshots whose window holds it (one more for an order placed
-    exactly at midnight), and the snapshots merge those partial results.
+    to one row per customer and day, and a customer's days are gathered in
+    one row, from which each snapshot sums up the days that its window holds
+    (one more for an order placed exactly at midnight).  So the snapshots,
+    many times the daily rows, are not shuffled to be formed.
     """
     first = to_instant(first_day).date()
     last = to_instant(last_day).date()
@@ -66,17 +67,25 @@ def customer_feature_backfill(orders: DataFrame, first_day, last_day, days: int
         F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("cents"),
         F.count("amount_cents").alias("n_cents"),
         F.min(F.struct("placed_at", "order_id", "status")).alias("earliest"))
-    start_k = F.when(F.col("at_midnight"), F.col("day")).otherwise(F.date_add("day", 1))
-    spread = daily.select("*", F.explode(F.sequence(start_k, F.date_add("day", days))).alias("as_of_day"))
-    spread = spread.where((F.col("as_of_day") >= F.lit(first)) & (F.col("as_of_day") <= F.lit(last)))
-    snap = spread.groupBy("customer_id", "as_of_day").agg(
-        F.sum("n").alias("order_count_30d"), F.sum("cents").alias("cents"),
-        F.sum("n_cents").alias("n_cents"), F.min("earliest").alias("earliest"))
+    starts = F.when(F.col("at_midnight"), F.col("day")).otherwise(F.date_add("day", 1))
+    history = daily.groupBy("customer_id").agg(F.collect_list(F.struct(
+        starts.alias("starts"), F.date_add("day", days).alias("ends"), "n", "cents", "n_cents", "earliest")).alias("history"))
+    as_of = F.col("as_of_day")
+    spread = history.withColumn("as_of_day", F.explode(F.sequence(F.lit(first), F.lit(last)))).select(
+        "customer_id", "as_of_day",
+        F.filter("history", lambda h: (h["starts"] <= as_of) & (h["ends"] >= as_of)).alias("held")).where(F.size("held") > 0)
+
+    def total(name: str):
+        return F.aggregate("held", F.lit(0).cast("long"), lambda acc, h: acc + F.coalesce(h[name], F.lit(0)))
+
+    snap = spread.select("customer_id", "as_of_day", total("n").alias("order_count_30d"), total("cents").alias("cents"),
+                         F.nullif(total("n_cents"), F.lit(0)).alias("n_cents"),
+                         F.array_min(F.transform("held", lambda h: h["earliest"])).alias("earliest"))
     return snap.select(
         "customer_id",
         F.timestamp_micros((F.unix_date("as_of_day").cast("long") * F.lit(MICROS_PER_DAY))).alias("as_of"),
         "order_count_30d",
-        cents_to_usd("cents").alias("total_spend_usd_30d"),
+        F.when(F.col("n_cents").isNotNull(), cents_to_usd("cents")).alias("total_spend_usd_30d"),
         (F.col("cents").cast("double") / F.col("n_cents") / F.lit(100.0)).alias("avg_order_value_usd"),
         F.col("earliest.status").alias("preferred_status"))
 

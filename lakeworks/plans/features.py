@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.columns import cents_to_usd, utc_date
 from lakeworks.operators import features as feats
 from lakeworks.operators.churn import churn_training_rows
+from lakeworks.operators.orders import current_orders
 from lakeworks.plans.common import DEFAULT_NOW, current_orders_of, table
 from lakeworks.session import job_folder
 from lakeworks.sources import files
@@ -50,7 +51,8 @@ def customer_feature_backfill(spark: SparkSession, tables_dir: str, first_day="2
     """Daily snapshots of customer features over the whole history, written
     one partition per snapshot day, never using later orders."""
     work = target or job_folder(spark, "customer_feature_snapshots")
-    snaps = feats.customer_feature_backfill(current_orders_of(spark, tables_dir), first_day, last_day, days)
+    orders = current_orders(table(spark, tables_dir, "order_extracts").drop("note", "items"))
+    snaps = feats.customer_feature_backfill(orders, first_day, last_day, days)
     files.write_parquet(snaps.withColumn("snapshot_day", utc_date("as_of")), work,
                         partition_by=["snapshot_day"])
     return spark.read.parquet(work).drop("snapshot_day")

@@ -46,6 +46,18 @@ def test_point_in_time_ties_and_ttl(spark):
                    6: ("b", 2.0), 7: ("y", 7.0)}
 
 
+def test_snapshots_are_formed_after_the_last_shuffle(spark):
+    at = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    orders = spark.createDataFrame([
+        ("o1", "c", "new", 100, at), ("o2", "c", "paid", None, at + dt.timedelta(hours=1)),
+    ], "order_id string, customer_id string, status string, amount_cents long, placed_at timestamp")
+    snaps = features.customer_feature_backfill(orders, "2026-01-04", "2026-01-08", days=2)
+    got = [(r["as_of"].day, *r[2:]) for r in snaps.orderBy("as_of").collect()]
+    assert got == [(5, 1, 1.0, 1.0, "new"), (6, 2, 1.0, 1.0, "new"), (7, 2, 1.0, 1.0, "new")]
+    plan = snaps._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
 def current_orders_by_hand(tables_dir):
     sql = reference_sql("top_orders").split("SELECT order_id, status, amount_cents FROM cur")[0]
     return duck(tables_dir).execute(sql + " SELECT order_id, customer_id, items FROM cur").fetchall()
