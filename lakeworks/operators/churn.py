churn_training_set: sum and join orders as ranges of days, form daily rows last

Symptom: churn_training_set shuffled 318 MB to build its rows from 0.06 GB of tables.
Evidence: the rows of each customer and day, 2.1 million, were shuffled for the order sums, for three joins and for the write.
Fix: orders are summed per customer as ranges of days with equal sums, joined to a customer's tickets and failed payments in that form, and spread over their days just before the write.
Effect: at 1 GB of input CPU 791 -> 535 s, shuffle 3.25 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 539 -> 201 MB; at 6 GB of input CPU 4117 -> 1418 s, shuffle 23.52 -> 8.60 GB, spill 4.21 -> 0.00 GB, read 5.04 -> 4.97 GB, longest task 70 -> 20 s, peak JVM execution memory of a task 1544 -> 537 MB; with hot keys, at 1 GB of input CPU 816 -> 462 s, shuffle 2.89 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -15,6 +15,22 @@ def first_midnight(ts: str) -> Column:
     return F.when(F.col(ts) == utc_day_start(ts), utc_date(ts)).otherwise(F.date_add(utc_date(ts), 1))
 
 
+def totals_over_days(facts: DataFrame, key: str, amounts: list[str], last: Column) -> DataFrame:
+    """Sums of the facts that count on each day up to ``last``, as ranges of days with equal sums.
+
+    A fact counts from its day ``_from`` to its day ``_to``.  Sums only change
+    where a fact starts or has ended, so a key gives at most one row a day
+    however many facts it has, and facts are not repeated for their days.
+    """
+    turns = facts.where("_from <= _to").select(key, *amounts, F.explode(F.create_map(
+        "_from", F.lit(1), F.date_add("_to", 1), F.lit(-1))).alias("_day", "_sign")).where(F.col("_day") <= last)
+    turns = turns.groupBy(key, "_day").agg(*(F.sum(F.col(c) * F.col("_sign")).alias(c) for c in amounts))
+    days = Window.partitionBy(key).orderBy("_day")
+    return turns.select(key, F.col("_day").alias("_from"),
+                        F.coalesce(F.date_sub(F.lead("_day").over(days), 1), last).alias("_to"),
+                        *(F.sum(c).over(days).alias(c) for c in amounts))
+
+
 def churn_training_rows(extracts: DataFrame, customers: DataFrame, records: DataFrame, first_day, last_day,
                         days: int = 30) -> DataFrame:
     """One row per day and customer with orders in the ``days`` before it.
@@ -24,14 +40,16 @@ def churn_training_rows(extracts: DataFrame, customers: DataFrame, records: Data
     so no later correction leaks into the features; ``churned`` alone looks
     ahead, for any order placed in the ``days`` after it.
 
-    Every fact is first reduced to the range of days on which it counts, and
-    ranges are summed before they are spread over their days: an account
-    with very many orders gives at most a few rows for each pair of days.
+    Every fact is first reduced to the range of days on which it counts.  A
+    customer's orders are summed and joined as ranges, which are spread over
+    their days last, so the daily rows are not shuffled to be formed.
     """
     first, last = F.lit(to_instant(first_day).date()), F.lit(to_instant(last_day).date())
 
+    def within(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"_from": F.greatest("_from", first), "_to": F.least("_to", last)}).where("_from <= _to")
+
     def per_day(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns({"_from": F.greatest("_from", first), "_to": F.least("_to", last)}).where("_from <= _to")
         return rows.withColumn("day", F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
 
     orders = extracts.where(~is_blank_id("order_id"))
@@ -39,14 +57,21 @@ def churn_training_rows(extracts: DataFrame, customers: DataFrame, records: Data
     states = orders.withColumn("_known", F.greatest(first_midnight("updated_at"), first)).where(F.col("_known") <= last)
     states = states.groupBy("order_id", "_known").agg(
         F.max(F.struct("updated_at", "amount_cents", "customer_id", "placed_at")).alias("_state"))
+    states = states.select("order_id", "_known", "_state.customer_id", "_state.amount_cents",
+                           first_midnight("_state.placed_at").alias("_from"),
+                           F.date_add(utc_date("_state.placed_at"), days).alias("_to"))
     later = F.lead("_known").over(Window.partitionBy("order_id").orderBy("_known"))
-    states = states.withColumn("_until", F.coalesce(F.date_sub(later, 1), last)).select("_known", "_until", "_state.*")
-    spans = states.where("customer_id is not null").groupBy(
-        "customer_id", F.greatest("_known", first_midnight("placed_at")).alias("_from"),
-        F.least("_until", F.date_add(utc_date("placed_at"), days)).alias("_to"), F.col("placed_at").isNull().alias("_undated")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount_cents").alias("cents"))
-    bought = per_day(spans.where("not _undated")).groupBy("customer_id", "day").agg(
-        F.sum("n").alias("orders_30d"), F.sum("cents").alias("spend_cents_30d"))
+    states = states.withColumn("_until", F.coalesce(F.date_sub(later, 1), last))
+    bought = states.where("customer_id is not null and _from is not null").select(
+        "customer_id", F.greatest("_known", "_from").alias("_from"), F.least("_until", "_to").alias("_to"),
+        F.lit(1).alias("orders"), F.coalesce("amount_cents", F.lit(0)).alias("cents"),
+        F.col("amount_cents").isNotNull().cast("int").alias("priced"), F.lit(0).alias("next_orders"))
+    next_orders = within(orders.where("customer_id is not null and placed_at is not null").select(
+        "customer_id", F.date_sub(first_midnight("placed_at"), days).alias("_from"),
+        F.date_sub(first_midnight("placed_at"), 1).alias("_to"), F.lit(0).alias("orders"), F.lit(0).alias("cents"),
+        F.lit(0).alias("priced"), F.lit(1).alias("next_orders")))
+    active = totals_over_days(bought.unionByName(next_orders), "customer_id",
+                              ["orders", "cents", "priced", "next_orders"], last).where("orders > 0")
 
     ticket = F.col("topic") == "salesforce.cases"
     failed = (F.col("topic") == "stripe.transactions") & (F.col("after")["status"] == "failed")
@@ -56,19 +81,18 @@ def churn_training_rows(extracts: DataFrame, customers: DataFrame, records: Data
                                                    .otherwise(F.col("after")["customer_email"])).alias("email"),
         F.when(ticket, F.col("after")["case_id"]).otherwise(F.col("after")["transaction_id"]).alias("reference"),
         first_midnight("timestamp").alias("_from"), F.date_add(utc_date("timestamp"), days).alias("_to"))
-    troubles = per_day(troubles.where("email <> '' and reference is not null").distinct()).distinct()
+    troubles = per_day(within(troubles.where("email <> '' and reference is not null")).distinct()).distinct()
     troubles = troubles.groupBy("email", "day").agg(F.count_if("is_ticket").alias("tickets"),
                                                     F.count_if(~F.col("is_ticket")).alias("failed"))
-
-    next_orders = orders.where("customer_id is not null and placed_at is not null").select(
-        "customer_id", F.date_sub(first_midnight("placed_at"), days).alias("_from"),
-        F.date_sub(first_midnight("placed_at"), 1).alias("_to"))
-    stayed = per_day(next_orders.distinct()).distinct().withColumn("stayed", F.lit(True))
+    troubles = troubles.groupBy("email").agg(F.map_from_entries(F.collect_list(
+        F.struct("day", F.struct("tickets", "failed")))).alias("troubles"))
 
     emails = customers.select("customer_id", normalize_text(F.col("email")).alias("email"))
-    rows = (bought.join(emails, "customer_id", "left").join(troubles, ["email", "day"], "left")
-                  .join(stayed, ["customer_id", "day"], "left"))
+    known = emails.join(troubles, "email", "left").select("customer_id", "troubles")
+    rows = per_day(active.join(known, "customer_id", "left")).withColumn("trouble", F.try_element_at("troubles", "day"))
     return rows.select(
         "customer_id", F.timestamp_micros(F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY)).alias("as_of"),
-        "orders_30d", "spend_cents_30d", F.coalesce("tickets", F.lit(0)).cast("long").alias("tickets_30d"),
-        F.coalesce("failed", F.lit(0)).cast("long").alias("failed_payments_30d"), F.col("stayed").isNull().alias("churned"))
+        F.col("orders").alias("orders_30d"), F.when(F.col("priced") > 0, F.col("cents")).alias("spend_cents_30d"),
+        F.coalesce("trouble.tickets", F.lit(0)).cast("long").alias("tickets_30d"),
+        F.coalesce("trouble.failed", F.lit(0)).cast("long").alias("failed_payments_30d"),
+        (F.col("next_orders") == 0).alias("churned"))

@@ -82,6 +82,31 @@ def test_churn_rows_know_nothing_of_later_days(spark):
     assert rows(day(60), day(60)) == [(60, 2, 7, 0, 0, True)]
 
 
+def test_churn_days_are_formed_after_the_last_shuffle(spark):
+    def order(order_id, customer_id, placed, cents):
+        return (order_id, customer_id, None, cents, placed, placed, None, None, "2026-01-01")
+
+    # Made-up orders and customers: a row that comes twice, orders without a customer, customers with two, blank or no e-mails.
+    extracts = spark.createDataFrame([
+        order("o1", "c", day(2), 100), order("o1", "c", day(2), 100), order("o2", "c", day(4, 1), None), order("o3", None, day(2), 9),
+        order("o4", "", day(3), None), order("o5", "x", day(1), 5), order(None, "x", day(5), 5), order("o6", "x", day(6), 5)], ORDER_EXTRACTS)
+    customers = spark.createDataFrame([(key, email, None, None, None, None, None, None) for key, email in [
+        ("c", "A@shop.test"), ("c", "b@shop.test"), ("", " "), ("idle", "a@shop.test")]], CRM_CUSTOMERS)
+    case = {"case_id": "t", "account_email": " a@shop.test"}
+    records = spark.createDataFrame([
+        record(1, "salesforce.cases", "t", case, day(3)), record(2, "salesforce.cases", "t", case, day(4)),
+        record(3, "salesforce.cases", None, case | {"case_id": "u"}, day(4)), record(4, "salesforce.cases", "v", case | {"case_id": None}, day(4)),
+        record(5, "salesforce.cases", "w", case | {"account_email": ""}, day(4))], SOURCE_RECORDS)
+    rows = churn_training_rows(extracts, customers, records, day(3), day(5), days=2)
+    found = sorted(((r["customer_id"], (r["as_of"].replace(tzinfo=dt.timezone.utc) - day(1)).days + 1, *r[2:]) for r in rows.collect()), key=str)
+    assert found == sorted([
+        ("c", 3, 1, 100, 1, 0, False), ("c", 3, 1, 100, 0, 0, False), ("c", 4, 1, 100, 2, 0, False), ("c", 4, 1, 100, 0, 0, False),
+        ("c", 5, 1, None, 2, 0, True), ("c", 5, 1, None, 0, 0, True), ("", 3, 1, None, 0, 0, True), ("", 4, 1, None, 0, 0, True),
+        ("", 5, 1, None, 0, 0, True), ("x", 3, 1, 5, 0, 0, True)], key=str)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan.split("Generate")[0]
+
+
 def test_tables_gain_columns_and_follow_their_records(spark, scratch):
     topic = "stripe.customers"
     # Made-up changes: names that differ in case or signs, a number, a field only a replaced image has, a late image.
