@@ -100,21 +100,25 @@ def point_in_time_join(entities: DataFrame, view: DataFrame, key: str, entity_ti
 
     Both sides are cut into time buckets.  Within a (key, bucket) a window
     over the union of both sides carries the newest view row forward to
-    each entity row; the newest view row of earlier buckets comes from a
-    small per-key table of bucket tails.  No window spans a key's whole
-    history, so a key with a large share of the rows is spread over its
-    buckets, and no pairs of rows are formed.
+    each entity row; what a bucket ends with is carried on to the key's
+    later buckets as one small row for each bucket.  No window spans a key's
+    whole history, so a key with a large share of the rows is spread over
+    its buckets, no pairs of rows are formed, and both steps read the one
+    shuffle that brings the two sides together.
     """
     width = int(bucket.total_seconds() * 1_000_000)
     ttl_us = int(ttl.total_seconds() * 1_000_000)
     order_key = F.struct(F.col("_t"), *[F.col(c) for c in tiebreak])
     payload = F.struct(F.col("_t").alias("_t"), *[F.col(c) for c in features])
+    # A struct is never null, even around a missing key.  So the join below filters no nulls
+    # from one of the two uses of the shuffle, which would make it a second shuffle.
+    key_value = F.struct(key).alias("_k")
     v = (view.where(F.col(key).isNotNull() & F.col(view_time).isNotNull())
-             .select(F.col(key).alias("_k"), F.col(view_time).alias("_t"), *features,
+             .select(key_value, F.col(view_time).alias("_t"), *features,
                      *[c for c in tiebreak if c not in features]))
     v = v.select("_k", "_t", payload.alias("_f"), order_key.alias("_o"))
     ent_cols = entities.columns
-    r = entities.select(F.col(key).alias("_k"), F.col(entity_time).alias("_t"),
+    r = entities.select(key_value, F.col(entity_time).alias("_t"),
                         F.struct(*ent_cols).alias("_e"))
     bucket_of = F.floor(F.unix_micros("_t") / F.lit(width)).cast("long")
     side_v = v.select("_k", "_t", bucket_of.alias("_b"), F.lit(0).alias("_s"), "_o", "_f",
@@ -124,20 +128,14 @@ def point_in_time_join(entities: DataFrame, view: DataFrame, key: str, entity_ti
                       F.lit(None).cast(v.schema["_f"].dataType).alias("_f"), "_e")
     w = (Window.partitionBy("_k", "_b").orderBy("_t", "_s", "_o")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (side_v.unionByName(side_r)
-                    .withColumn("_in", F.last("_f", ignorenulls=True).over(w))
-                    .where(F.col("_s") == 1)
-                    .select("_k", "_b", "_t", "_e", "_in"))
-    tails = v.groupBy("_k", bucket_of.alias("_b")).agg(F.max_by("_f", "_o").alias("_tail"))
-    markers = side_r.select("_k", "_b").where(F.col("_k").isNotNull()).distinct()
-    w2 = (Window.partitionBy("_k").orderBy("_b", "_s")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prev = (tails.select("_k", "_b", F.lit(1).alias("_s"), "_tail")
-                 .unionByName(markers.select("_k", "_b", F.lit(0).alias("_s"),
-                                             F.lit(None).cast(tails.schema["_tail"].dataType).alias("_tail")))
-                 .withColumn("_prev", F.last("_tail", ignorenulls=True).over(w2))
-                 .where(F.col("_s") == 0)
-                 .select("_k", "_b", "_prev"))
+    rows = side_v.unionByName(side_r).withColumn("_in", F.last("_f", ignorenulls=True).over(w))
+    within = rows.where(F.col("_s") == 1).select("_k", "_b", "_t", "_e", "_in")
+    buckets = rows.groupBy("_k", "_b").agg(F.max_by("_in", F.struct("_t", "_s", "_o")).alias("_tail"),
+                                           F.count("_e").alias("_asked"))
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prev = (buckets.withColumn("_prev", F.last("_tail", ignorenulls=True).over(earlier))
+                   .where((F.col("_asked") > 0) & F.col("_prev").isNotNull())
+                   .select("_k", "_b", "_prev"))
     joined = within.join(prev, ["_k", "_b"], "left")
     chosen = F.coalesce("_in", "_prev")
     fresh = F.unix_micros(chosen.getField("_t")) >= F.unix_micros("_t") - F.lit(ttl_us)

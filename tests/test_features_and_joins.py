@@ -46,6 +46,24 @@ def test_point_in_time_ties_and_ttl(spark):
                    6: ("b", 2.0), 7: ("y", 7.0)}
 
 
+def test_point_in_time_join_brings_its_sides_together_once(spark):
+    t0 = dt.datetime(2026, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    hour = dt.timedelta(hours=1)
+    view = spark.createDataFrame([
+        ("k", t0, "a", None), ("k", t0, "a", None), ("k", t0 + 3 * hour, "b", 2.0), ("", t0, "e", 3.0),
+        (None, t0, "n", 4.0), ("k", None, "u", 5.0),
+    ], "key string, ts timestamp, id string, f double")
+    ents = spark.createDataFrame([
+        (1, "k", t0 + hour), (1, "k", t0 + hour), (2, "k", t0 + 4 * hour), (3, "", t0 + 2 * hour), (4, None, t0 + hour),
+        (5, "k", None), (6, "other", t0), (7, "k", t0 + 30 * hour), (8, "k", t0 + 3 * hour)], "rid long, key string, ts timestamp")
+    out = features.point_in_time_join(ents, view, "key", "ts", "ts", dt.timedelta(days=1), ["id", "f"], ["id"])
+    assert sorted(((r["rid"], r["id"], r["f"]) for r in out.collect()), key=str) == [
+        (1, "a", None), (1, "a", None), (2, "b", 2.0), (3, "e", 3.0), (4, None, None), (5, None, None), (6, None, None),
+        (7, None, None), (8, "b", 2.0)]
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_snapshots_are_formed_after_the_last_shuffle(spark):
     at = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
     orders = spark.createDataFrame([
