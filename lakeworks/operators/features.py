@@ -96,7 +96,8 @@ def point_in_time_join(entities: DataFrame, view: DataFrame, key: str, entity_ti
                        bucket: _dt.timedelta = _dt.timedelta(hours=1)) -> DataFrame:
     """As-of join: each entity row gets the newest view row of its key with
     ``entity_time - ttl <= view_time <= entity_time`` (ties by greater
-    ``tiebreak``), or nulls.  All features come from the same view row.
+    ``tiebreak``), or nulls.  All features, which must be of sortable types,
+    come from the same view row.
 
     Both sides are cut into time buckets.  Within a (key, bucket) a window
     over the union of both sides carries the newest view row forward to
@@ -108,30 +109,28 @@ def point_in_time_join(entities: DataFrame, view: DataFrame, key: str, entity_ti
     """
     width = int(bucket.total_seconds() * 1_000_000)
     ttl_us = int(ttl.total_seconds() * 1_000_000)
-    order_key = F.struct(F.col("_t"), *[F.col(c) for c in tiebreak])
-    payload = F.struct(F.col("_t").alias("_t"), *[F.col(c) for c in features])
+    # Time, then tiebreak, then the other features: the newest view row is the greatest.
+    payload = F.struct("_t", *tiebreak, *[c for c in features if c not in tiebreak])
     # A struct is never null, even around a missing key.  So the join below filters no nulls
     # from one of the two uses of the shuffle, which would make it a second shuffle.
     key_value = F.struct(key).alias("_k")
     v = (view.where(F.col(key).isNotNull() & F.col(view_time).isNotNull())
              .select(key_value, F.col(view_time).alias("_t"), *features,
                      *[c for c in tiebreak if c not in features]))
-    v = v.select("_k", "_t", payload.alias("_f"), order_key.alias("_o"))
+    v = v.select("_k", "_t", payload.alias("_f"))
     ent_cols = entities.columns
     r = entities.select(key_value, F.col(entity_time).alias("_t"),
                         F.struct(*ent_cols).alias("_e"))
     bucket_of = F.floor(F.unix_micros("_t") / F.lit(width)).cast("long")
-    side_v = v.select("_k", "_t", bucket_of.alias("_b"), F.lit(0).alias("_s"), "_o", "_f",
+    side_v = v.select("_k", "_t", bucket_of.alias("_b"), F.lit(0).alias("_s"), "_f",
                       F.lit(None).cast(r.schema["_e"].dataType).alias("_e"))
     side_r = r.select("_k", "_t", bucket_of.alias("_b"), F.lit(1).alias("_s"),
-                      F.lit(None).cast(v.schema["_o"].dataType).alias("_o"),
                       F.lit(None).cast(v.schema["_f"].dataType).alias("_f"), "_e")
-    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_s", "_o")
+    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_s", "_f")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = side_v.unionByName(side_r).withColumn("_in", F.last("_f", ignorenulls=True).over(w))
     within = rows.where(F.col("_s") == 1).select("_k", "_b", "_t", "_e", "_in")
-    buckets = rows.groupBy("_k", "_b").agg(F.max_by("_in", F.struct("_t", "_s", "_o")).alias("_tail"),
-                                           F.count("_e").alias("_asked"))
+    buckets = rows.groupBy("_k", "_b").agg(F.max("_in").alias("_tail"), F.count("_e").alias("_asked"))
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prev = (buckets.withColumn("_prev", F.last("_tail", ignorenulls=True).over(earlier))
                    .where((F.col("_asked") > 0) & F.col("_prev").isNotNull())

@@ -57,12 +57,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list, keep: list[st
 
     Null ordering values rank below any value.  The reduction is a single
     aggregation with map-side partial results, so a key with very many rows
-    is reduced on every map task before the shuffle.
+    is reduced on every map task before the shuffle.  Where the tuple holds
+    all kept columns, it is the row, and no column is shuffled twice.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    ordered = {c for c in order_by if isinstance(c, str)}
+    newest = F.max(order) if ordered.issuperset(keep) else F.max_by(F.struct(*keep), order)
     return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*keep), order).alias("_row"))
+              .agg(newest.alias("_row"))
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in keep]))
 
 

@@ -10,6 +10,7 @@ from lakeworks.operators import features
 from lakeworks.plans import features as feature_jobs
 from lakeworks.plans import federation, property_graph
 from lakeworks.plans.reference_sql import reference_sql
+from lakeworks.sources.versions import latest_per_key
 from tests.compare import check_against_sql, duck
 from tests.test_graphs import pagerank_by_hand
 
@@ -64,6 +65,15 @@ def test_point_in_time_join_brings_its_sides_together_once(spark):
     assert plan.count("ReusedExchange") == 1
 
 
+def test_newest_rows_carry_no_column_twice(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 2, None), ("a", 2, "x"), ("b", None, "y"), ("b", None, None), (None, 1, "z"),
+                                  (None, 1, "z")], "key string, at int, text string")
+    newest = latest_per_key(rows, ["key"], ["at", "text"])
+    assert sorted(map(tuple, newest.collect()), key=str) == [("a", 2, "x"), ("b", None, "y"), (None, 1, "z")]
+    assert "max_by" not in newest._jdf.queryExecution().executedPlan().toString()
+    assert {r["key"]: r["text"] for r in latest_per_key(rows, ["key"], ["at"]).where("key is null").collect()} == {None: "z"}
+
+
 def test_snapshots_are_formed_after_the_last_shuffle(spark):
     at = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
     orders = spark.createDataFrame([
