@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -52,21 +52,23 @@ def read_versions(spark: SparkSession, path: str, schema: StructType,
     return df
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order_by: list, keep: list[str] | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_by: list, keep: list[str] | None = None,
+                   over_all: dict[str, Column] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple.
 
     Null ordering values rank below any value.  The reduction is a single
     aggregation with map-side partial results, so a key with very many rows
     is reduced on every map task before the shuffle.  Where the tuple holds
     all kept columns, it is the row, and no column is shuffled twice.
+    ``over_all`` adds columns with aggregates over all rows of the key.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     ordered = {c for c in order_by if isinstance(c, str)}
     newest = F.max(order) if ordered.issuperset(keep) else F.max_by(F.struct(*keep), order)
     return (df.groupBy(*keys)
-              .agg(newest.alias("_row"))
-              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in keep]))
+              .agg(newest.alias("_row"), *[total.alias(name) for name, total in (over_all or {}).items()])
+              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in keep], *(over_all or {})))
 
 
 def read_as_of(spark: SparkSession, path: str, schema: StructType, keys: list[str],

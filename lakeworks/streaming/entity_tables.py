@@ -65,11 +65,12 @@ def stream_entity_tables(stream: DataFrame, target: str, checkpoint: str, rules:
         spark = batch.sparkSession
         changes = keyed_changes(batch).withColumn("entity_type", classify_topics(F.col("topic"), rules))
         changes = changes.where("entity_type is not null")
-        seen = changes.select("entity_type", F.explode(F.map_keys("after")).alias("name")).groupBy("entity_type").agg(
+        newest = latest_per_key(changes, ["topic", "key"], ["offset"],
+                                ["entity_type", "offset", "value", "after", "is_delete"],
+                                {"field_lists": F.collect_set(F.map_keys("after"))}).persist()
+        seen = newest.select("entity_type", F.explode(F.flatten("field_lists")).alias("name")).groupBy("entity_type").agg(
             F.collect_set("name").alias("names"))
         fields = {row["entity_type"]: row["names"] for row in seen.collect()}
-        newest = latest_per_key(changes, ["topic", "key"], ["offset"],
-                                ["entity_type", "offset", "value", "after", "is_delete"]).persist()
         for entity_type in rules.entity_types:
             table = f"{target}/{entity_type}"
             columns = with_new_fields(field_columns(slices.schema_before(spark, table, batch_id)), fields.get(entity_type, []))

@@ -11,8 +11,8 @@ from lakeworks.operators.churn import churn_training_rows
 from lakeworks.operators.dimensions import customer_versions, orders_with_versions
 from lakeworks.plans import features, warehouse
 from lakeworks.plans.reference_sql import reference_sql
-from lakeworks.sources.tables import CRM_CUSTOMERS, ORDER_EXTRACTS, SOURCE_RECORDS, read_table
-from lakeworks.streaming.entity_tables import read_entity_table
+from lakeworks.sources.tables import CRM_CUSTOMERS, ORDER_EXTRACTS, SOURCE_RECORDS, read_table, stream_table
+from lakeworks.streaming.entity_tables import read_entity_table, stream_entity_tables
 from tests.compare import check_against_sql, duck
 
 JOBS = {"orders_star_schema_build": warehouse.orders_star_schema_build, "silver_tables_sync": warehouse.silver_tables_sync,
@@ -124,6 +124,20 @@ def test_tables_gain_columns_and_follow_their_records(spark, scratch):
     assert {"Name", "name_2", "old", "_key_2", "na_me", "extra"} < set(stored.columns)
 
 
+def test_records_are_read_once_to_update_their_tables(spark, scratch):
+    topic = "stripe.customers"
+    # Made-up changes: one that comes twice, one without a key, unreadable and empty images, a record that only had a delete.
+    rows = [record(1, topic, "a", {"name": "Ann", "old": 1}), record(1, topic, "a", {"name": "Ann", "old": 1}),
+            record(2, topic, "a", {"name": None}), record(3, topic, None, {"lost": 1}), (4, topic, 0, "b", "{", day(1)),
+            record(5, topic, "c", {}), record(6, topic, "d", {"gone": 1}, op="d"), record(7, topic, "", {"name": ""})]
+    spark.createDataFrame(rows, SOURCE_RECORDS).coalesce(1).write.parquet(f"{scratch}/source_records.parquet")
+    query = stream_entity_tables(stream_table(spark, scratch, "source_records"), f"{scratch}/tables", f"{scratch}/checkpoint")
+    stored = read_entity_table(spark, f"{scratch}/tables", "customer")
+    assert sorted(tuple(r) for r in stored.select("_key", "_offset", "name", "old").collect()) == [("", 7, "", None), ("a", 2, None, None)]
+    assert not {"lost", "gone"} & set(stored.columns)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == len(rows)
+
+
 def test_batches_and_restarts_change_no_table(spark, tiny_dir, scratch):
     records = read_table(spark, tiny_dir, "source_records")
     part = F.pmod(F.xxhash64("offset"), F.lit(12))
